@@ -9,6 +9,10 @@ from lendscope.functions.columns import (
     age_group, credit_per_month, error_list, finite_or_null, validation_rules,
 )
 from lendscope.operators import splits
+from lendscope.plans.common_sql import (
+    AGE_GROUP_SQL, CURRENT_VIEW_SQL, VALID_PREDICATE_SQL,
+)
+from lendscope.plans.common_sql import CREDIT_PER_MONTH_SQL as CREDIT_BURDEN_SQL
 from lendscope.schema import (
     AGE_GROUP_LEVELS, APPLICANT_FIELDS, CODE_FIELDS, DEFAULT_CUTOFF, SCALED_FEATURES,
 )
@@ -162,3 +166,54 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     """Five shuffled stratified folds of the training rows."""
     rows = training_rows(spark, data_dir, cutoff).select("application_id", "target")
     return splits.stratified_folds(rows, k=k, seed=seed).select("application_id", "target", "fold")
+
+
+# Reference SQL (DuckDB) of the applicant jobs, over the tables registered as views.
+_CURRENT = f"({CURRENT_VIEW_SQL})"
+_TRAINING = (f"(SELECT * FROM {_CURRENT} WHERE target IS NOT NULL AND {VALID_PREDICATE_SQL} "
+             f"AND applied_at < TIMESTAMPTZ '{DEFAULT_CUTOFF} 00:00:00+00')")
+
+AGE_GROUPS_SQL = f"SELECT application_id, age, {AGE_GROUP_SQL} AS age_group FROM {_CURRENT}"
+
+CREDIT_PER_MONTH_SQL = (f"SELECT application_id, credit_amount, duration, "
+                        f"{CREDIT_BURDEN_SQL} AS credit_per_month FROM {_CURRENT}")
+
+CLASS_DISTRIBUTION_SQL = f"""
+SELECT target, count(*) AS count, count(*) / sum(count(*)) OVER () AS share
+FROM {_CURRENT} WHERE target IS NOT NULL GROUP BY target
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH c AS (SELECT target, count(*) AS count FROM {_TRAINING} GROUP BY target)
+SELECT target, count, sum(count) OVER () / (2.0 * count) AS balanced_weight,
+       CASE WHEN target = 0 THEN 1.0
+            ELSE (sum(count) FILTER (WHERE target = 0) OVER ()) / (sum(count) FILTER (WHERE target = 1) OVER ())
+       END AS tree_weight
+FROM c
+"""
+
+SCALER_FIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{f}' AS feature, count(*) AS n, avg(x) AS mean, "
+    f"CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale "
+    f"FROM (SELECT CAST({CREDIT_BURDEN_SQL if f == 'credit_per_month' else f} AS DOUBLE) AS x FROM {_TRAINING})"
+    for i, f in enumerate(SCALED_FEATURES))
+
+_RULES = ([(f"{c}:missing", f"{c} IS NULL") for c in APPLICANT_FIELDS]
+          + [("duration:range", "duration < 1"),
+             ("credit_amount:range", "(credit_amount <= 0 OR isnan(credit_amount))"),
+             ("installment_rate:range", "installment_rate NOT BETWEEN 1 AND 4"),
+             ("residence_since:range", "residence_since NOT BETWEEN 1 AND 4"),
+             ("age:range", "age NOT BETWEEN 18 AND 100"),
+             ("existing_credits:range", "existing_credits < 1"),
+             ("num_dependents:range", "num_dependents < 0")])
+
+RULE_VIOLATION_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS rule, count(*) FILTER (WHERE coalesce({cond}, false)) AS violations, "
+    f"count(*) FILTER (WHERE coalesce({cond}, false)) / count(*) AS share FROM {_CURRENT}"
+    for name, cond in _RULES)
+
+TABLE_PREVIEW_SQL = """
+SELECT (SELECT count(*) FROM loan_applications) AS row_count, 26 AS column_count,
+       CAST(row_number() OVER (ORDER BY application_id, loaded_at) AS INTEGER) AS row_rank, *
+FROM (SELECT * FROM loan_applications ORDER BY application_id, loaded_at LIMIT 5)
+"""

@@ -124,10 +124,10 @@ def drift_alert(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
     s = drift.summarise(_report(spark, data_dir, cutoff), len(DRIFT_COLUMNS))
     alerts = s.where("alert").select("drifted_features", "total_features", "drift_share",
                                      "dataset_drift_detected", drift.alert_message().alias("message"))
-    alerts = alerts.cache()
-    write_append(alerts.withColumn("raised_at", F.current_timestamp()),
-                 output_dir(spark, "alerts"))
-    return alerts
+    raised = _stamp()
+    path = output_dir(spark, "alerts")
+    write_append(alerts.withColumn("raised_at", F.lit(raised)), path)
+    return spark.read.parquet(path).where(F.col("raised_at") == raised).select(*alerts.columns)
 
 
 def _stamp() -> str:
@@ -156,11 +156,14 @@ def run_drift_check(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CU
     summary = drift.summarise(report, len(DRIFT_COLUMNS))
     message = F.when(F.col("alert"), drift.alert_message())
     result = summary.select("drifted_features", "total_features", "drift_share",
-                            "dataset_drift_detected", "alert", message.alias("message")).cache()
+                            "dataset_drift_detected", "alert", message.alias("message"))
     write_append(result.withColumn("run_id", F.lit(run_id)), f"{root}/summaries")
-    write_append(result.where("alert").withColumn("run_id", F.lit(run_id)), output_dir(spark, "alerts"))
     report.unpersist()
-    return result
+    written = spark.read.parquet(f"{root}/summaries").where(F.col("run_id") == run_id).drop("run_id")
+    alerts = written.where("alert").select("drifted_features", "total_features", "drift_share",
+                                           "dataset_drift_detected", "message")
+    write_append(alerts.withColumn("raised_at", F.lit(run_id)), output_dir(spark, "alerts"))
+    return written
 
 
 def monitor_drift_monthly(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -178,15 +181,18 @@ def monitor_drift_monthly(spark: SparkSession, data_dir: str, cutoff: str = DEFA
     summary = drift.summarise(report, len(DRIFT_COLUMNS)).withColumnRenamed(WINDOW, "month")
     result = summary.join(rows, "month").select(
         "month", "current_rows", "drifted_features", "total_features", "drift_share",
-        "dataset_drift_detected", "alert").cache()
+        "dataset_drift_detected", "alert")
     root = output_dir(spark, "drift_monthly", _source_key(data_dir))
     write_replace(report.withColumnRenamed(WINDOW, "month").select("month", *REPORT_COLUMNS),
                   f"{root}/reports", ["month"])
     write_replace(result, f"{root}/summaries", ["month"])
-    write_replace(result.where("alert").withColumn("message", drift.alert_message()),
-                  f"{root}/alerts", ["month"])
     report.unpersist()
-    return result
+    written = spark.read.parquet(f"{root}/summaries").select(
+        "month", "current_rows", "drifted_features", "total_features", "drift_share",
+        "dataset_drift_detected", "alert")
+    write_replace(written.where("alert").withColumn("message", drift.alert_message()),
+                  f"{root}/alerts", ["month"])
+    return written
 
 
 def encoded_drift_report(spark: SparkSession, data_dir: str, model_id: str | None = None,

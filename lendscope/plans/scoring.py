@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from lendscope.operators.scorecard import LinearScorecard, scorecard_outputs, sigmoid
 from lendscope.operators.trees import CompiledEnsemble, predict_margins, shap_long, with_probability
+from lendscope.plans.common_sql import (
+    AGE_GROUP_SQL, CREDIT_PER_MONTH_SQL, CURRENT_VIEW_SQL, VALID_PREDICATE_SQL,
+)
+from lendscope.schema import CODE_FIELDS, NUMERIC_FIELDS
 from lendscope.session import output_dir
 from lendscope.sources.applications import current_applications, valid_rows
 from lendscope.sources.models import load_terms, load_trees, resolve_model
@@ -191,3 +195,61 @@ def tree_importance(spark: SparkSession, data_dir: str, model_id: str | None = N
     ranked = per.select("feature", "splits", F.try_divide(F.col("avg_gain"), total).alias("importance"))
     return ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top).select(
         "rank", "feature", "importance", "splits")
+
+
+# Reference SQL (DuckDB) of the scorecard jobs, over the tables registered as views.
+def _term_value_sql() -> str:
+    raw = " ".join(f"WHEN '{c}' THEN CAST(a.{c} AS VARCHAR)" for c in CODE_FIELDS)
+    num = " ".join(f"WHEN '{c}' THEN CAST(a.{c} AS DOUBLE)" for c in NUMERIC_FIELDS if c != "credit_amount")
+    age = AGE_GROUP_SQL.replace("age", "a.age")
+    burden = CREDIT_PER_MONTH_SQL.replace("credit_amount", "a.credit_amount").replace("duration", "a.duration")
+    return f"""CASE
+  WHEN t.source_column IS NULL AND t.level IS NULL THEN 1.0
+  WHEN t.level IS NOT NULL THEN
+    CASE WHEN (CASE t.source_column WHEN 'age_group' THEN {age} {raw} END) = t.level THEN 1.0 ELSE 0.0 END
+  ELSE ((CASE t.source_column WHEN 'credit_per_month' THEN {burden}
+          WHEN 'credit_amount' THEN CASE WHEN isnan(a.credit_amount) THEN NULL ELSE a.credit_amount END
+          {num} END) - t.center) / t.scale
+END"""
+
+
+_PRODUCTION_LOGISTIC = """(SELECT model_id, threshold FROM model_registry
+  WHERE kind = 'logistic' AND stage = 'Production' ORDER BY registered_at DESC, version DESC LIMIT 1)"""
+
+_SCORECARD_TERMS = f"""
+WITH m AS {_PRODUCTION_LOGISTIC},
+terms AS (SELECT DISTINCT t.* FROM model_terms t JOIN m USING (model_id)),
+apps AS (SELECT * FROM ({CURRENT_VIEW_SQL}) WHERE {VALID_PREDICATE_SQL}),
+long AS (SELECT a.application_id, t.model_id, t.term_no, t.feature, t.coefficient, t.source_column,
+                t.level, {_term_value_sql()} AS value
+         FROM apps a CROSS JOIN terms t)
+"""
+
+PREDICT_WITH_SCORECARD_SQL = _SCORECARD_TERMS + """
+SELECT application_id, model_id, sum(coefficient * value) AS margin,
+       1 / (1 + exp(-sum(coefficient * value))) AS probability,
+       CASE WHEN 1 / (1 + exp(-sum(coefficient * value))) >= (SELECT threshold FROM m) THEN 1 ELSE 0 END
+         AS prediction
+FROM long GROUP BY application_id, model_id
+"""
+
+SCORE_APPLICATIONS_SQL = f"""
+WITH p AS ({PREDICT_WITH_SCORECARD_SQL})
+SELECT application_id, model_id, CASE WHEN prediction = 1 THEN 'bad' ELSE 'good' END AS risk_label,
+       round_even(probability, 4) AS probability_bad,
+       CAST(round_even((1 - probability) * 1000, 0) AS INTEGER) AS risk_score
+FROM p
+"""
+
+LINEAR_ATTRIBUTIONS_SQL = _SCORECARD_TERMS + """
+SELECT application_id, feature, value AS feature_value, coefficient * value AS attribution,
+       (SELECT sum(coefficient) FROM terms WHERE source_column IS NULL AND level IS NULL) AS base_value
+FROM long WHERE NOT (source_column IS NULL AND level IS NULL)
+"""
+
+SHAP_IMPORTANCE_SQL = f"""
+WITH a AS ({LINEAR_ATTRIBUTIONS_SQL}),
+i AS (SELECT feature, avg(abs(attribution)) AS importance FROM a GROUP BY feature)
+SELECT CAST(row_number() OVER (ORDER BY importance DESC, feature) AS INTEGER) AS rank, feature, importance
+FROM i QUALIFY rank <= 15
+"""

@@ -42,7 +42,7 @@ def riskiest_holdout_applicants(spark: SparkSession, data_dir: str, top: int = 2
     Returns the ``top`` test applicants by predicted default probability (ties to the
     smaller application_id) with their scorecard outputs.
     """
-    data = split_applicants(spark, data_dir).cache()
+    data = split_applicants(spark, data_dir)
     model = fit_logistic(_fit_rows(data.where(F.col("split") == "train")))
     test = scored(model, data.where(F.col("split") == "test"))
     best = test.orderBy(F.col("probability").desc(), F.col("application_id")).limit(top)
@@ -80,7 +80,7 @@ def _quality(test_scores: DataFrame, name: str) -> DataFrame:
 def train_boosted(spark: SparkSession, data_dir: str, params: BoostedParams | None = None) -> DataFrame:
     """Class-weighted boosted trees with the preset on the training split; test-split quality."""
     params = params or BoostedParams()
-    data = split_applicants(spark, data_dir).cache()
+    data = split_applicants(spark, data_dir)
     model = fit_boosted(_fit_rows(data.where(F.col("split") == "train")), params)
     test = scored(model, data.where(F.col("split") == "test"))
     return _quality(test, "boosted_trees").withColumn("trees", F.lit(model.stages[-1].getNumTrees))
@@ -93,7 +93,7 @@ def validation_curve(spark: SparkSession, data_dir: str, params: BoostedParams |
     halved to give the mean binary cross-entropy of the held-out probabilities.
     """
     params = params or BoostedParams()
-    data = split_applicants(spark, data_dir).cache()
+    data = split_applicants(spark, data_dir)
     model = fit_boosted(_fit_rows(data.where(F.col("split") == "train")), params)
     # MLlib's per-round loss rejects non-finite features, so rows with an infinite amount
     # (scored as usual elsewhere) are left out of this curve only.
@@ -130,10 +130,15 @@ def cross_validate(spark: SparkSession, data_dir: str, params: BoostedParams | N
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
-    auc = metrics.roc_auc(preds, ["fold"], max_groups=k)
+    auc = metrics.roc_auc(preds, ["fold"], max_groups=k).cache()
+    auc.count()
+    folded.unpersist()
     out = auc.select(F.col("fold").cast("int"), (F.col("positives") + F.col("negatives")).alias("n_validation"),
                      "roc_auc")
-    return out.withColumn("mean_auc", F.avg("roc_auc").over(Window.partitionBy()))
+    result = out.withColumn("mean_auc", F.avg("roc_auc").over(Window.partitionBy()))
+    rows = result.collect()
+    auc.unpersist()
+    return spark.createDataFrame(rows, result.schema)
 
 
 def tune_boosted_trials(spark: SparkSession, data_dir: str, n_trials: int = 50, k: int = 5,
@@ -174,7 +179,7 @@ def prepare_training_splits(spark: SparkSession, data_dir: str, seed: int = 42)
     The splits are written partitioned by split (key and label kept beside the features)
     and the fitted transform is saved as a Spark ML model beside them.
     """
-    data = split_applicants(spark, data_dir, seed).cache()
+    data = split_applicants(spark, data_dir, seed)
     encoder = ApplicantEncoder(outputCol="features").fit(_fit_rows(data.where(F.col("split") == "train")))
     root = output_dir(spark, "training_splits", _key(data_dir))
     encoder.write().overwrite().save(f"{root}/transform")
@@ -218,7 +223,7 @@ def train_and_register_models(spark: SparkSession, data_dir: str,
     quality = metrics.model_metrics(preds, ["model_name"], max_groups=len(models))
     champ = metrics.select_champion(quality.withColumn("run_id", F.lit(run_id)))
     result = champ.select("run_id", "model_name", "roc_auc", "f1", "precision", "recall", "log_loss",
-                          "is_champion").cache()
+                          "is_champion")
     registry = spark.createDataFrame(
         reg_rows, "model_id string, model_name string, kind string, run_id string, stage string, "
                   "threshold double, path string, params map<string,string>"
@@ -226,7 +231,7 @@ def train_and_register_models(spark: SparkSession, data_dir: str,
     write_append(registry, f"{root}/registry")
     write_append(result, f"{root}/runs", ["run_id"])
     data.unpersist()
-    return result
+    return spark.read.parquet(f"{root}/runs").where(F.col("run_id") == run_id).select(*result.columns)
 
 
 def tune_and_refit_boosted(spark: SparkSession, data_dir: str, n_trials: int = 50, k: int = 5,
@@ -236,7 +241,7 @@ def tune_and_refit_boosted(spark: SparkSession, data_dir: str, n_trials: int = 5
         F.col("mean_auc").desc(), "trial").limit(1).collect()
     best = trials[0]
     chosen = [t for i, t in enumerate(sample_trials(n_trials, seed)) if i == best["trial"]][0]
-    data = split_applicants(spark, data_dir, seed).cache()
+    data = split_applicants(spark, data_dir, seed)
     model = fit_boosted(_fit_rows(data.where(F.col("split") == "train")), chosen)
     test = scored(model, data.where(F.col("split") == "test"))
     return _quality(test, "boosted_trees_tuned").withColumn("cv_mean_auc", F.lit(float(best["mean_auc"]))) \

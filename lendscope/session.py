@@ -23,7 +23,7 @@ def build_local_session(app_name: str = "lendscope", cores: str = "*",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "12g")
     )
     return builder.getOrCreate()
 
