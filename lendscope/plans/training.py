@@ -20,7 +20,7 @@ from lendscope.operators.training import (
     sample_trials, scored, with_tree_weights,
 )
 from lendscope.schema import DEFAULT_CUTOFF
-from lendscope.session import output_dir
+from lendscope.session import cut_lineage, output_dir
 from lendscope.sources.applications import current_applications, labelled_valid, training_rows
 from lendscope.sources.sinks import write_append, write_replace
 
@@ -36,13 +36,24 @@ def split_applicants(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     return splits.stratified_split(rows, seed=seed)
 
 
+def materialised_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The split written once to the shared checkpoint folder.
+
+    Fitting reads the training rows several times (class counts, levels, moments,
+    vectors) and scoring reads the test rows again; the checkpoint cuts the lineage so
+    none of them recomputes the current view and the split, and it survives the loss of
+    an executor.
+    """
+    return cut_lineage(split_applicants(spark, data_dir, seed))
+
+
 def riskiest_holdout_applicants(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Train the balanced logistic scorecard on the training split; the riskiest test rows.
 
     Returns the ``top`` test applicants by predicted default probability (ties to the
     smaller application_id) with their scorecard outputs.
     """
-    data = split_applicants(spark, data_dir)
+    data = materialised_split(spark, data_dir)
     model = fit_logistic(_fit_rows(data.where(F.col("split") == "train")))
     test = scored(model, data.where(F.col("split") == "test"))
     best = test.orderBy(F.col("probability").desc(), F.col("application_id")).limit(top)
@@ -80,7 +91,7 @@ def _quality(test_scores: DataFrame, name: str) -> DataFrame:
 def train_boosted(spark: SparkSession, data_dir: str, params: BoostedParams | None = None) -> DataFrame:
     """Class-weighted boosted trees with the preset on the training split; test-split quality."""
     params = params or BoostedParams()
-    data = split_applicants(spark, data_dir)
+    data = materialised_split(spark, data_dir)
     model = fit_boosted(_fit_rows(data.where(F.col("split") == "train")), params)
     test = scored(model, data.where(F.col("split") == "test"))
     return _quality(test, "boosted_trees").withColumn("trees", F.lit(model.stages[-1].getNumTrees))
@@ -93,7 +104,7 @@ def validation_curve(spark: SparkSession, data_dir: str, params: BoostedParams |
     halved to give the mean binary cross-entropy of the held-out probabilities.
     """
     params = params or BoostedParams()
-    data = split_applicants(spark, data_dir)
+    data = materialised_split(spark, data_dir)
     model = fit_boosted(_fit_rows(data.where(F.col("split") == "train")), params)
     # MLlib's per-round loss rejects non-finite features, so rows with an infinite amount
     # (scored as usual elsewhere) are left out of this curve only.
@@ -105,7 +116,7 @@ def validation_curve(spark: SparkSession, data_dir: str, params: BoostedParams |
 
 
 def _cv_folds(spark: SparkSession, data_dir: str, k: int, seed: int) -> DataFrame:
-    data = split_applicants(spark, data_dir, seed)
+    data = materialised_split(spark, data_dir, seed)
     train = _fit_rows(data.where(F.col("split") == "train")).drop("split")
     return splits.stratified_folds(train, k=k, seed=seed)
 
@@ -179,7 +190,7 @@ def prepare_training_splits(spark: SparkSession, data_dir: str, seed: int = 42)
     The splits are written partitioned by split (key and label kept beside the features)
     and the fitted transform is saved as a Spark ML model beside them.
     """
-    data = split_applicants(spark, data_dir, seed)
+    data = materialised_split(spark, data_dir, seed)
     encoder = ApplicantEncoder(outputCol="features").fit(_fit_rows(data.where(F.col("split") == "train")))
     root = output_dir(spark, "training_splits", _key(data_dir))
     encoder.write().overwrite().save(f"{root}/transform")
@@ -205,7 +216,7 @@ def train_and_register_models(spark: SparkSession, data_dir: str,
     """
     boosted = boosted or BoostedParams()
     run_id = "r" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    data = split_applicants(spark, data_dir).cache()
+    data = materialised_split(spark, data_dir)
     train = _fit_rows(data.where(F.col("split") == "train"))
     test = data.where(F.col("split") == "test")
     models = {"logistic_regression": (fit_logistic(train), {"C": "0.1", "class_weight": "balanced",
@@ -230,7 +241,6 @@ def train_and_register_models(spark: SparkSession, data_dir: str,
     ).withColumn("registered_at", F.current_timestamp())
     write_append(registry, f"{root}/registry")
     write_append(result, f"{root}/runs", ["run_id"])
-    data.unpersist()
     return spark.read.parquet(f"{root}/runs").where(F.col("run_id") == run_id).select(*result.columns)
 
 
@@ -241,7 +251,7 @@ def tune_and_refit_boosted(spark: SparkSession, data_dir: str, n_trials: int = 5
         F.col("mean_auc").desc(), "trial").limit(1).collect()
     best = trials[0]
     chosen = [t for i, t in enumerate(sample_trials(n_trials, seed)) if i == best["trial"]][0]
-    data = split_applicants(spark, data_dir, seed)
+    data = materialised_split(spark, data_dir, seed)
     model = fit_boosted(_fit_rows(data.where(F.col("split") == "train")), chosen)
     test = scored(model, data.where(F.col("split") == "test"))
     return _quality(test, "boosted_trees_tuned").withColumn("cv_mean_auc", F.lit(float(best["mean_auc"]))) \
