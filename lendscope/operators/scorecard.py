@@ -50,13 +50,13 @@ class LinearScorecard:
     """A deployed logistic scorecard: intercept, scaled numeric terms and indicator terms."""
 
     def __init__(self, terms: list[Term]):
-        self.terms = sorted(terms, key=lambda t: t.term_no)
+        self.terms = sorted((normalise_term(t) for t in terms), key=lambda t: t.term_no)
         self.intercept = sum(t.coefficient for t in self.terms if self.is_intercept(t))
         self.features = [t for t in self.terms if not self.is_intercept(t)]
 
     @staticmethod
     def is_intercept(t: Term) -> bool:
-        return t.source_column is None and t.level is None
+        return t.feature == "intercept" or (t.source_column is None and t.level is None)
 
     @staticmethod
     def is_indicator(t: Term) -> bool:
@@ -72,10 +72,14 @@ class LinearScorecard:
         return F.try_divide(x.cast("double") - F.lit(t.center), F.lit(t.scale))
 
     def margin(self) -> Column:
-        """Sum of coefficient x value over all terms, the intercept included."""
+        """Sum of coefficient x value over all terms, the intercept included.
+
+        A term that cannot be valued (a numeric term without centre or scale) adds
+        nothing, as a SQL ``sum`` skips nulls.
+        """
         expr = F.lit(self.intercept)
         for t in self.features:
-            expr = expr + F.lit(t.coefficient) * self.value(t)
+            expr = expr + F.coalesce(F.lit(t.coefficient) * self.value(t), F.lit(0.0))
         return expr
 
     def feature_array(self) -> Column:
@@ -94,6 +98,25 @@ class LinearScorecard:
         return F.array(*items)
 
 
+def normalise_term(t: Term) -> Term:
+    """Fill a term's missing source column or level from its feature name.
+
+    Numeric terms are named after their source column and indicators ``<column>_<level>``,
+    so either field can be recovered when a row lacks it.
+    """
+    if t.feature == "intercept" or (t.source_column is None and t.level is None
+                                    and t.center is None and t.scale is None):
+        return t
+    try:
+        src, level = split_feature(t.feature)
+    except ValueError:
+        return t
+    source = t.source_column or src
+    if t.level is None and level is not None and source == src:
+        return Term(t.term_no, t.feature, source, level, t.center, t.scale, t.coefficient)
+    return Term(t.term_no, t.feature, source, t.level, t.center, t.scale, t.coefficient)
+
+
 def split_feature(name: str) -> tuple[str, str | None]:
     """Map a tree feature name to (source column, level); level is None for numerics."""
     if name in NUMERIC_FIELDS or name == "credit_per_month":

@@ -216,9 +216,23 @@ END"""
 _PRODUCTION_LOGISTIC = """(SELECT model_id, threshold FROM model_registry
   WHERE kind = 'logistic' AND stage = 'Production' ORDER BY registered_at DESC, version DESC LIMIT 1)"""
 
+_SOURCES = ", ".join(f"('{c}')" for c in CODE_FIELDS + ["age_group"] + NUMERIC_FIELDS + ["credit_per_month"])
+
+# Terms with a missing source column or level get them back from the feature name.
 _SCORECARD_TERMS = f"""
 WITH m AS {_PRODUCTION_LOGISTIC},
-terms AS (SELECT DISTINCT t.* FROM model_terms t JOIN m USING (model_id)),
+raw AS (SELECT DISTINCT t.* FROM model_terms t JOIN m USING (model_id)),
+src(name) AS (VALUES {_SOURCES}),
+guess AS (SELECT r.term_no, arg_max(s.name, length(s.name)) AS name FROM raw r JOIN src s
+            ON r.feature = s.name OR starts_with(r.feature, s.name || '_') GROUP BY r.term_no),
+terms AS (
+  SELECT r.model_id, r.term_no, r.feature, r.center, r.scale, r.coefficient,
+         CASE WHEN r.feature = 'intercept' THEN NULL ELSE coalesce(r.source_column, g.name) END AS source_column,
+         CASE WHEN r.level IS NOT NULL THEN r.level
+              WHEN r.feature <> 'intercept' AND r.feature <> coalesce(r.source_column, g.name)
+                   AND coalesce(r.source_column, g.name) = g.name
+              THEN substr(r.feature, length(g.name) + 2) END AS level
+  FROM raw r LEFT JOIN guess g USING (term_no)),
 apps AS (SELECT * FROM ({CURRENT_VIEW_SQL}) WHERE {VALID_PREDICATE_SQL}),
 long AS (SELECT a.application_id, t.model_id, t.term_no, t.feature, t.coefficient, t.source_column,
                 t.level, {_term_value_sql()} AS value
