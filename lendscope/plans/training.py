@@ -157,7 +157,7 @@ def tune_boosted_trials(spark: SparkSession, data_dir: str, n_trials: int = 50,
     """Seeded random search: every trial's parameters and its k-fold mean ROC-AUC.
 
     Uses MLlib's CrossValidator over the stratified fold column with the exact AUC of
-    ``BinaryClassificationEvaluator`` (numBins=0). The original defaults are 50 trials of
+    ``BinaryClassificationEvaluator`` (numBins=0). The defaults are 50 trials of
     5 folds, i.e. 250 fits.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator

@@ -70,7 +70,7 @@ def _ref_roc(y, p):
             [0] + list(tps[keep] / (y == 1).sum()))
 
 
-def test_roc_curve_matches_reference(spark):
+def test_roc_curve_matches_numpy_version(spark):
     rng = np.random.default_rng(11)
     y = rng.integers(0, 2, 400)
     p = np.round(rng.random(400) * 0.6 + y * 0.3, 2)
