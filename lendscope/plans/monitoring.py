@@ -124,10 +124,12 @@ def drift_alert(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
     s = drift.summarise(_report(spark, data_dir, cutoff), len(DRIFT_COLUMNS))
     alerts = s.where("alert").select("drifted_features", "total_features", "drift_share",
                                      "dataset_drift_detected", drift.alert_message().alias("message"))
-    raised = _stamp()
-    path = output_dir(spark, "alerts")
-    write_append(alerts.withColumn("raised_at", F.lit(raised)), path)
-    return spark.read.parquet(path).where(F.col("raised_at") == raised).select(*alerts.columns)
+    # A summary is a single row, so the alert (zero or one row) is brought to the driver
+    # once and both written and returned from there instead of recomputing the report.
+    rows = alerts.collect()
+    found = spark.createDataFrame(rows, alerts.schema)
+    write_append(found.withColumn("raised_at", F.lit(_stamp())), output_dir(spark, "alerts"))
+    return found
 
 
 def _stamp() -> str:
