@@ -84,3 +84,55 @@ def test_margin_follows_default_branch():
     got = ens.margin(np.array([[20.0], [30.0], [np.nan]]))
     assert list(got) == [-0.5, 2.5, -0.5]
     assert ens.expected_value() == pytest.approx(0.5 + (6 * -1 + 4 * 2) / 10)
+
+
+def _age_band(age):
+    if age is None:
+        return None
+    for label, lo, hi in (("young", 0, 25), ("adult", 25, 35), ("middle", 35, 50), ("senior", 50, 100)):
+        if lo < age <= hi:
+            return label
+    return None
+
+
+def _value(app, feature, codes):
+    numeric = ("duration", "credit_amount", "installment_rate", "residence_since", "age",
+               "existing_credits", "num_dependents")
+    if feature in numeric:
+        v = app[feature]
+        return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
+    if feature == "credit_per_month":
+        a, d = app["credit_amount"], app["duration"]
+        if a is None or d is None or math.isnan(a):
+            return None
+        return a / max(d, 1)
+    for src in sorted(codes, key=len, reverse=True):
+        if feature.startswith(src + "_"):
+            level = feature[len(src) + 1:]
+            actual = _age_band(app["age"]) if src == "age_group" else app[src]
+            return 1.0 if actual == level else 0.0
+    raise ValueError(feature)
+
+
+def test_deployed_ensemble_matches_plain_tree_walk(spark, sf001):
+    from lendscope.plans import scoring
+    from lendscope.schema import CODE_FIELDS
+    from lendscope.sources.applications import current_applications
+    from lendscope.sources.models import load_trees, resolve_model
+
+    model = resolve_model(spark, sf001, "boosted")
+    trees = load_trees(spark, sf001, model.model_id)
+    apps = {r.application_id: r.asDict() for r in current_applications(spark, sf001).limit(60).collect()}
+    got = {r.application_id: r.margin for r in scoring.predict_with_trees(spark, sf001).collect()
+           if r.application_id in apps}
+    codes = CODE_FIELDS + ["age_group"]
+    for aid, app in apps.items():
+        total = model.base_margin
+        for nodes in trees.values():
+            n = nodes[0]
+            while n.feature is not None and n.left_child >= 0:
+                v = _value(app, n.feature, codes)
+                left = n.default_left if v is None else v < n.threshold
+                n = nodes[n.left_child if left else n.right_child]
+            total += n.leaf_value
+        assert got[aid] == pytest.approx(total, abs=1e-9)
