@@ -28,3 +28,10 @@ def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None
 def write_csv_once(df: DataFrame, path: str) -> None:
     """Write a CSV with a header; do nothing when the target already exists."""
     df.write.mode("ignore").option("header", True).csv(path)
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
