@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.llm.common import read_table
 from lendscope.llm.decontamination import drop_contaminated
@@ -38,8 +39,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts; no document goes."""
-    return mask_secrets(docs)
+    """Replace secrets in the texts and count their characters anew; no document goes."""
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return mask_secrets(docs).withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
