@@ -1,18 +1,18 @@
 from lendscope.sources.intake import parse_lines
 
 # Raw intake lines below are made up for the test.
-LINE = "A11 24 A32 A43 5000 A61 A73 2 A93 A101 2 A121 35 A143 A152 1 A173 1 A192 A201 {o}"
+LINE = "A12 30 A33 A45 1985 A62 A74 1 A94 A102 3 A122 41 A142 A153 2 A171 0 A191 A202 {o}"
 
 
 def test_parse_lines(spark):
     rows = [("f1", 1, LINE.format(o=1) + "\r"), ("f1", 2, "  " + LINE.format(o=2).replace(" ", "\t", 3)),
-            ("f1", 3, ""), ("f1", 4, LINE.format(o=1) + " extra"), ("f1", 5, LINE.format(o=3).replace("24", "24m", 1)),
+            ("f1", 3, ""), ("f1", 4, LINE.format(o=1) + " extra"), ("f1", 5, LINE.format(o=3).replace("30", "30m", 1)),
             ("f1", 6, LINE.format(o=7)), ("f1", 1, LINE.format(o=1) + "\r")]
     df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     parsed, rejects = parse_lines(df)
     p = {r.line_no: r for r in parsed.collect()}
     rj = {r.line_no: r.reason for r in rejects.collect()}
     assert sorted(p) == [1, 2, 6] and p[1].target == 0 and p[2].target == 1 and p[6].target is None
-    assert p[1].credit_amount == 5000.0 and p[1].foreign_worker == "A201"
+    assert p[1].credit_amount == 1985.0 and p[1].foreign_worker == "A202"
     assert rj[3] == "blank line" and rj[4] == "expected 21 fields, found 22"
     assert rj[5] == "not an integer: duration"
