@@ -90,6 +90,13 @@ def validation_rules(prefix: str = "") -> list[tuple[str, Column]]:
     return rules
 
 
+def errors_by_field() -> Column:
+    """Names of the broken rules, field by field in the order of the raw file."""
+    rules = dict(validation_rules())
+    names = [f"{field}:{kind}" for field in APPLICANT_FIELDS for kind in ("missing", "range")]
+    return error_list([(name, rules[name]) for name in names if name in rules])
+
+
 def error_list(rules: list[tuple[str, Column]]) -> Column:
     """Array of the names of broken rules, in the order given."""
     return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import (
-    age_group, credit_per_month, error_list, finite_or_null, validation_rules,
+    age_group, credit_per_month, errors_by_field, finite_or_null, validation_rules,
 )
 from lendscope.operators import splits
 from lendscope.plans.common_sql import (
@@ -14,11 +14,13 @@ from lendscope.plans.common_sql import (
 )
 from lendscope.plans.common_sql import CREDIT_PER_MONTH_SQL as CREDIT_BURDEN_SQL
 from lendscope.schema import (
-    AGE_GROUP_LEVELS, APPLICANT_FIELDS, CODE_FIELDS, DEFAULT_CUTOFF, SCALED_FEATURES,
+    AGE_GROUP_LEVELS, APPLICANT_FIELDS, CODE_FIELDS, DEFAULT_CUTOFF, SCALED_FEATURES, TARGET,
 )
+from lendscope.session import output_dir, source_key
 from lendscope.sources.applications import (
     current_applications, labelled_valid, load_applications, training_rows,
 )
+from lendscope.sources.sinks import write_replace
 
 
 def age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +37,21 @@ def credit_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current application with ``valid`` and the list of rules it breaks."""
-    apps = current_applications(spark, data_dir)
-    errors = error_list(validation_rules())
-    return apps.select("application_id", *APPLICANT_FIELDS, errors.alias("errors")).withColumn(
-        "valid", F.size("errors") == 0)
+    """Every current application with ``valid`` and the list of rules it breaks.
+
+    Valid rows go to the table ``clean`` and the others, with their errors, to ``rejects``,
+    both below the output folder; a rerun replaces them.
+    """
+    checked = current_applications(spark, data_dir).select(
+        "application_id", *APPLICANT_FIELDS, TARGET, errors_by_field().alias("errors"))
+    root = output_dir(spark, "validation", source_key(data_dir))
+    write_replace(checked.where(F.size("errors") == 0).drop("errors"), f"{root}/clean")
+    write_replace(checked.where(F.size("errors") > 0), f"{root}/rejects")
+    clean = spark.read.parquet(f"{root}/clean").select(
+        "application_id", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("errors"))
+    rejects = spark.read.parquet(f"{root}/rejects").select(
+        "application_id", F.lit(False).alias("valid"), "errors")
+    return clean.unionByName(rejects)
 
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:

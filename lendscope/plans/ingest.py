@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.session import output_dir
+from lendscope.session import output_dir, source_key
 from lendscope.sources.applications import latest_versions
 from lendscope.sources.intake import parse_lines
 from lendscope.sources.sinks import write_csv_once, write_replace
 from lendscope.sources.tables import read_table
 
 
-def _key(text: str) -> str:
-    return hashlib.sha1(text.encode()).hexdigest()[:12]
-
-
 def ingest_credit_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the intake lines into the 21 named columns, quarantine the rest, write once.
 
@@ -25,7 +19,7 @@ def ingest_credit_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "credit_file_lines")
     parsed, rejects = parse_lines(lines)
-    root = output_dir(spark, "intake", _key(data_dir))
+    root = output_dir(spark, "intake", source_key(data_dir))
     write_replace(rejects, f"{root}/quarantine")
     write_csv_once(parsed, f"{root}/recoded_csv")
     write_replace(parsed, f"{root}/parsed")
@@ -38,13 +32,15 @@ def upsert_applications(spark: SparkSession, curated_path: str, updates: DataFra
 
     The latest ``version_col`` wins. The merged snapshot is written to a new version
     folder and read back, so readers of the previous version are never disturbed; the
-    curated table's folder holds ``v=<n>`` versions and the highest is current.
+    curated table's folder holds ``v=<n>`` versions and the highest finished one is current.
+    A run that stopped halfway leaves an unfinished version, which the next run replaces;
+    merging the same records again changes nothing.
     """
     current, version = read_curated(spark, curated_path)
     merged = updates if current is None else current.unionByName(updates)
     latest = latest_versions(merged, version=version_col)
     target = f"{curated_path.rstrip('/')}/v={version + 1:06d}"
-    latest.write.mode("errorifexists").parquet(target)
+    latest.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

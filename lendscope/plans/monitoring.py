@@ -7,7 +7,6 @@ fields and target; int and double columns (target included) are numeric.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 from lendscope.operators import drift
 from lendscope.operators.drift import WINDOW
 from lendscope.schema import CODE_FIELDS, DEFAULT_CUTOFF, NUMERIC_FIELDS, TARGET
-from lendscope.session import output_dir
+from lendscope.session import output_dir, source_key
 from lendscope.sources.applications import current_applications, valid_rows, with_side
-from lendscope.sources.sinks import write_append, write_replace
+from lendscope.sources.sinks import write_append, write_whole
 
 DRIFT_NUMERIC = NUMERIC_FIELDS + [TARGET]
 DRIFT_CATEGORICAL = list(CODE_FIELDS)
@@ -92,22 +91,18 @@ def drift_report(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOF
 
 
 def target_drift(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """The default drift test on the outcome, with the bad share and label counts per side."""
-    base, cur = sides(spark, data_dir, cutoff)
-    r = drift.drift_report(base, cur, [TARGET], [])
-    labelled = base.unionByName(cur).where(F.col(TARGET).isNotNull())
-    return _attach_shares(r.select(*REPORT_COLUMNS), labelled)
-
+    """The default drift test on the outcome, with the bad share and label counts per side.
 
-def _attach_shares(report: DataFrame, labelled: DataFrame) -> DataFrame:
-    y = F.col(TARGET)
-    agg = labelled.agg(
-        F.count_if(F.col("side") == "baseline").alias("baseline_labelled"),
-        F.count_if(F.col("side") == "current").alias("current_labelled"),
-        F.avg(F.when(F.col("side") == "baseline", y.cast("double"))).alias("baseline_bad_share"),
-        F.avg(F.when(F.col("side") == "current", y.cast("double"))).alias("current_bad_share"))
-    cols = [agg.select(c).scalar().alias(c) for c in agg.columns]
-    return report.select("*", *cols)
+    Only applications with a known outcome count.
+    """
+    base, cur = (side.where(F.col(TARGET).isNotNull()) for side in sides(spark, data_dir, cutoff))
+    y = F.col(TARGET).cast("double")
+    shares = [side.agg(F.count("*").alias(f"{name}_n"), F.avg(y).alias(f"{name}_bad_share"))
+              for name, side in (("baseline", base), ("current", cur))]
+    cells = [shares[i].select(c).scalar().alias(c)
+             for c in ("n", "bad_share") for i, c in enumerate((f"baseline_{c}", f"current_{c}"))]
+    report = drift.drift_report(base, cur, [TARGET], [])
+    return report.select(*cells, "method", F.abs("statistic").alias("statistic"), "p_value", "drifted")
 
 
 def drift_summary(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -136,10 +131,6 @@ def _stamp() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def _source_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-
-
 def run_drift_check(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Per-column report, data-quality profiles of both sides, summary and alert in one run.
 
@@ -171,9 +162,8 @@ def run_drift_check(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CU
 def monitor_drift_monthly(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The drift check for every calendar month of the current period, in one job.
 
-    Each month's per-column report and summary are written partitioned by month with
-    dynamic overwrite, so rerunning a month replaces its results; alerting months are
-    written to the monthly alerts table the same way.
+    The per-column reports, the summaries and the alerting months are written below a folder
+    of this source and cutoff, and a rerun replaces all of them.
     """
     base, cur = sides(spark, data_dir, cutoff)
     cur = cur.withColumn("month", F.to_date(F.date_trunc("month", F.col("applied_at"))))
@@ -184,16 +174,16 @@ def monitor_drift_monthly(spark: SparkSession, data_dir: str, cutoff: str = DEFA
     result = summary.join(rows, "month").select(
         "month", "current_rows", "drifted_features", "total_features", "drift_share",
         "dataset_drift_detected", "alert")
-    root = output_dir(spark, "drift_monthly", _source_key(data_dir))
-    write_replace(report.withColumnRenamed(WINDOW, "month").select("month", *REPORT_COLUMNS),
-                  f"{root}/reports", ["month"])
-    write_replace(result, f"{root}/summaries", ["month"])
+    root = output_dir(spark, "drift_monthly", source_key(f"{data_dir}|{cutoff}"))
+    write_whole(report.withColumnRenamed(WINDOW, "month").select("month", *REPORT_COLUMNS),
+                f"{root}/reports")
+    write_whole(result, f"{root}/summaries")
     report.unpersist()
     written = spark.read.parquet(f"{root}/summaries").select(
         "month", "current_rows", "drifted_features", "total_features", "drift_share",
         "dataset_drift_detected", "alert")
-    write_replace(written.where("alert").withColumn("message", drift.alert_message()),
-                  f"{root}/alerts", ["month"])
+    write_whole(written.where("alert").withColumn("message", drift.alert_message()),
+                f"{root}/alerts")
     return written
 
 

@@ -11,7 +11,7 @@ from lendscope.plans.common_sql import (
     AGE_GROUP_SQL, CREDIT_PER_MONTH_SQL, CURRENT_VIEW_SQL, VALID_PREDICATE_SQL,
 )
 from lendscope.schema import CODE_FIELDS, NUMERIC_FIELDS
-from lendscope.session import output_dir
+from lendscope.session import output_dir, source_key
 from lendscope.sources.applications import current_applications, valid_rows
 from lendscope.sources.models import load_terms, load_trees, resolve_model
 from lendscope.sources.sinks import write_replace
@@ -72,7 +72,7 @@ def score_applications(spark: SparkSession, data_dir: str, model_id: str | None
     p = sigmoid(card.margin())
     scores = apps.select("application_id", F.lit(model.model_id).alias("model_id"),
                          *scorecard_outputs(p, model.threshold))
-    path = output_dir(spark, "scores")
+    path = output_dir(spark, "scores", source_key(data_dir))
     write_replace(scores, path, partition_by=["model_id"])
     return spark.read.parquet(path).where(F.col("model_id") == model.model_id).select(
         "application_id", "model_id", "risk_label", "probability_bad", "risk_score")
@@ -194,7 +194,7 @@ def tree_importance(spark: SparkSession, data_dir: str, model_id: str | None = N
     w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
     ranked = per.select("feature", "splits", F.try_divide(F.col("avg_gain"), total).alias("importance"))
     return ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top).select(
-        "rank", "feature", "importance", "splits")
+        "rank", "feature", "splits", "importance")
 
 
 # Reference SQL (DuckDB) of the scorecard jobs, over the tables registered as views.

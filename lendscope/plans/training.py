@@ -8,10 +8,9 @@ from datetime import datetime, timezone
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import is_finite
 from lendscope.operators import metrics, splits
 from lendscope.operators.encoding import ApplicantEncoder
 from lendscope.operators.scorecard import scorecard_outputs
@@ -20,16 +19,11 @@ from lendscope.operators.training import (
     sample_trials, scored, with_tree_weights,
 )
 from lendscope.schema import DEFAULT_CUTOFF
-from lendscope.session import cut_lineage, output_dir
+from lendscope.session import cut_lineage, output_dir, source_key
 from lendscope.sources.applications import current_applications, labelled_valid, training_rows
 from lendscope.sources.sinks import write_append, write_replace
 
 
-def _fit_rows(df: DataFrame) -> DataFrame:
-    """Rows a model can learn from: an infinite amount is valid to score but not to fit."""
-    return df.where(is_finite("credit_amount"))
-
-
 def split_applicants(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Valid labelled current applications with a seeded stratified 80/20 ``split``."""
     rows = labelled_valid(current_applications(spark, data_dir))
@@ -54,7 +48,7 @@ def riskiest_holdout_applicants(spark: SparkSession, data_dir: str, top: int = 2
     smaller application_id) with their scorecard outputs.
     """
     data = materialised_split(spark, data_dir)
-    model = fit_logistic(_fit_rows(data.where(F.col("split") == "train")))
+    model = fit_logistic(data.where(F.col("split") == "train"))
     test = scored(model, data.where(F.col("split") == "test"))
     best = test.orderBy(F.col("probability").desc(), F.col("application_id")).limit(top)
     p = F.col("probability")
@@ -66,21 +60,14 @@ def train_logistic(spark: SparkSession, data_dir: str, C: float = 0.1,
                    cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Fit the balanced, L2-regularised logistic regression on the training rows.
 
-    Coefficients come back in the deployed-scorecard layout (term_no, feature, source
-    column, level, center, scale, coefficient), the intercept as term 0.
+    One row per feature in model order, the intercept at position 0.
     """
-    model = fit_logistic(_fit_rows(training_rows(spark, data_dir, cutoff)), C)
-    return _terms_frame(spark, model)
-
-
-def _terms_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    model = fit_logistic(training_rows(spark, data_dir, cutoff), C)
     encoder, lr = model.stages[0], model.stages[-1]
-    rows = [(0, "intercept", None, None, None, None, float(lr.intercept))]
-    for i, (t, coef) in enumerate(zip(encoder.terms(), lr.coefficients.toArray())):
-        rows.append((i + 1, t["feature"], t["source_column"], t["level"], t["center"], t["scale"],
-                     float(coef)))
-    return spark.createDataFrame(rows, "term_no int, feature string, source_column string, level string, "
-                                       "center double, scale double, coefficient double")
+    names = ["intercept", *encoder.feature_names()]
+    values = [float(lr.intercept), *map(float, lr.coefficients.toArray())]
+    rows = [(i, name, value) for i, (name, value) in enumerate(zip(names, values))]
+    return spark.createDataFrame(rows, "position int, feature string, coefficient double")
 
 
 def _quality(test_scores: DataFrame, name: str) -> DataFrame:
@@ -89,12 +76,23 @@ def _quality(test_scores: DataFrame, name: str) -> DataFrame:
 
 
 def train_boosted(spark: SparkSession, data_dir: str, params: BoostedParams | None = None) -> DataFrame:
-    """Class-weighted boosted trees with the preset on the training split; test-split quality."""
+    """Class-weighted boosted trees with the preset on the training split; test-split quality.
+
+    The fitted transform and the trees are saved as one pipeline below the output folder.
+    """
     params = params or BoostedParams()
     data = materialised_split(spark, data_dir)
-    model = fit_boosted(_fit_rows(data.where(F.col("split") == "train")), params)
-    test = scored(model, data.where(F.col("split") == "test"))
-    return _quality(test, "boosted_trees").withColumn("trees", F.lit(model.stages[-1].getNumTrees))
+    model = fit_boosted(data.where(F.col("split") == "train"), params)
+    model.write().overwrite().save(output_dir(spark, "boosted_model", source_key(data_dir)))
+    quality = _quality(scored(model, data.where(F.col("split") == "test")), "boosted_trees")
+    return quality.select(F.lit(model.stages[-1].getNumTrees).alias("n_trees"), *_split_sizes(data),
+                          "roc_auc", "log_loss", "f1")
+
+
+def _split_sizes(data: DataFrame) -> list[Column]:
+    """Rows of the training and of the test split, as columns n_train and n_test."""
+    sizes = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
+    return [F.lit(sizes.get(s, 0)).cast("bigint").alias(f"n_{s}") for s in ("train", "test")]
 
 
 def validation_curve(spark: SparkSession, data_dir: str, params: BoostedParams | None = None) -> DataFrame:
@@ -105,19 +103,21 @@ def validation_curve(spark: SparkSession, data_dir: str, params: BoostedParams |
     """
     params = params or BoostedParams()
     data = materialised_split(spark, data_dir)
-    model = fit_boosted(_fit_rows(data.where(F.col("split") == "train")), params)
-    # MLlib's per-round loss rejects non-finite features, so rows with an infinite amount
-    # (scored as usual elsewhere) are left out of this curve only.
-    held_out = _fit_rows(data.where(F.col("split") == "test"))
+    model = fit_boosted(data.where(F.col("split") == "train"), params)
+    return _round_losses(model, data.where(F.col("split") == "test"))
+
+
+def _round_losses(model: PipelineModel, held_out: DataFrame) -> DataFrame:
+    """Mean cross-entropy on ``held_out`` of the first 1, 2, ... trees."""
     test = model.stages[0].transform(held_out).withColumn(WEIGHT, F.lit(1.0))
     losses = model.stages[-1].evaluateEachIteration(test)
-    return spark.createDataFrame([(i + 1, float(v) / 2.0) for i, v in enumerate(losses)],
-                                 "round int, log_loss double")
+    return held_out.sparkSession.createDataFrame(
+        [(i + 1, float(v) / 2.0) for i, v in enumerate(losses)], "round int, log_loss double")
 
 
 def _cv_folds(spark: SparkSession, data_dir: str, k: int, seed: int) -> DataFrame:
     data = materialised_split(spark, data_dir, seed)
-    train = _fit_rows(data.where(F.col("split") == "train")).drop("split")
+    train = data.where(F.col("split") == "train").drop("split")
     return splits.stratified_folds(train, k=k, seed=seed)
 
 
@@ -191,8 +191,8 @@ def prepare_training_splits(spark: SparkSession, data_dir: str, seed: int = 42)
     and the fitted transform is saved as a Spark ML model beside them.
     """
     data = materialised_split(spark, data_dir, seed)
-    encoder = ApplicantEncoder(outputCol="features").fit(_fit_rows(data.where(F.col("split") == "train")))
-    root = output_dir(spark, "training_splits", _key(data_dir))
+    encoder = ApplicantEncoder(outputCol="features").fit(data.where(F.col("split") == "train"))
+    root = output_dir(spark, "training_splits", source_key(data_dir))
     encoder.write().overwrite().save(f"{root}/transform")
     encoded = encoder.transform(data).select(
         "application_id", "split", "target", vector_to_array("features").alias("features"))
@@ -200,24 +200,19 @@ def prepare_training_splits(spark: SparkSession, data_dir: str, seed: int = 42)
     return spark.read.parquet(f"{root}/splits")
 
 
-def _key(data_dir: str) -> str:
-    import hashlib
-
-    return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-
-
 def train_and_register_models(spark: SparkSession, data_dir: str,
                               boosted: BoostedParams | None = None) -> DataFrame:
     """Train both models, evaluate on the test split, save, register, log, name the champion.
 
     Each model is saved as a Spark ML pipeline; registry rows and the run's params and
-    metrics are appended to their tables; the champion has the higher test ROC-AUC, ties
-    going to logistic regression.
+    metrics are appended to their tables, as are each model's ROC points and confusion
+    counts and the boosted model's test log loss after every round; the champion has the
+    higher test ROC-AUC, ties going to logistic regression.
     """
     boosted = boosted or BoostedParams()
     run_id = "r" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
     data = materialised_split(spark, data_dir)
-    train = _fit_rows(data.where(F.col("split") == "train"))
+    train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     models = {"logistic_regression": (fit_logistic(train), {"C": "0.1", "class_weight": "balanced",
                                                              "max_iter": "1000"}, "logistic"),
@@ -233,7 +228,7 @@ def train_and_register_models(spark: SparkSession, data_dir: str,
         reg_rows.append((f"{name}:{run_id}", name, kind, run_id, "Staging", 0.5, path, params))
     quality = metrics.model_metrics(preds, ["model_name"], max_groups=len(models))
     champ = metrics.select_champion(quality.withColumn("run_id", F.lit(run_id)))
-    result = champ.select("run_id", "model_name", "roc_auc", "f1", "precision", "recall", "log_loss",
+    result = champ.select("run_id", "model_name", *_split_sizes(data), "roc_auc", "f1", "precision", "recall", "log_loss",
                           "is_champion")
     registry = spark.createDataFrame(
         reg_rows, "model_id string, model_name string, kind string, run_id string, stage string, "
@@ -241,6 +236,11 @@ def train_and_register_models(spark: SparkSession, data_dir: str,
     ).withColumn("registered_at", F.current_timestamp())
     write_append(registry, f"{root}/registry")
     write_append(result, f"{root}/runs", ["run_id"])
+    per_model = {"roc_points": metrics.roc_curve(preds, ["model_name"]),
+                 "confusion": metrics.confusion_matrix(preds, ["model_name"]),
+                 "round_losses": _round_losses(models["boosted_trees"][0], test)}
+    for table, rows in per_model.items():
+        write_append(rows.withColumn("run_id", F.lit(run_id)), f"{root}/{table}", ["run_id"])
     return spark.read.parquet(f"{root}/runs").where(F.col("run_id") == run_id).select(*result.columns)
 
 
@@ -252,7 +252,7 @@ def tune_and_refit_boosted(spark: SparkSession, data_dir: str, n_trials: int = 5
     best = trials[0]
     chosen = [t for i, t in enumerate(sample_trials(n_trials, seed)) if i == best["trial"]][0]
     data = materialised_split(spark, data_dir, seed)
-    model = fit_boosted(_fit_rows(data.where(F.col("split") == "train")), chosen)
+    model = fit_boosted(data.where(F.col("split") == "train"), chosen)
     test = scored(model, data.where(F.col("split") == "test"))
     return _quality(test, "boosted_trees_tuned").withColumn("cv_mean_auc", F.lit(float(best["mean_auc"]))) \
         .withColumn("params", F.create_map(*[x for kv in chosen.as_map().items() for x in map(F.lit, kv)]))

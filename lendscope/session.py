@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,11 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def source_key(data_dir: str) -> str:
+    """Short name of a data folder, so that outputs of different sources lie apart."""
+    return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)

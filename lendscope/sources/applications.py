@@ -22,11 +22,12 @@ def latest_versions(records: DataFrame, key: str = KEY, version: str = "loaded_a
 
     An aggregation (``max_by``), so map-side partial aggregation collapses re-deliveries
     that share a partition before the shuffle on the key. Rows equal in key and version
-    are identical copies, so the choice among them does not matter.
+    are identical copies, so the choice among them does not matter. Every column is an
+    aggregate of its own: those that a job doesn't use are neither read nor shuffled, and
+    numbers alone are aggregated by hashing, without a sort.
     """
-    others = [c for c in records.columns if c != key]
-    latest = records.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_r"))
-    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
+    return records.groupBy(key).agg(
+        *[F.max_by(c, version).alias(c) for c in records.columns if c != key])
 
 
 def current_applications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,12 @@ def test_age_group_right_closed(spark):
 
 
 def _base_row():
-    return dict(checking_account="A11", duration=24, credit_history="A32", purpose="A43",
-                credit_amount=5000.0, savings_account="A61", employment_since="A73", installment_rate=2,
-                personal_status="A93", other_debtors="A101", residence_since=2, property="A121", age=35,
-                other_installments="A143", housing="A152", existing_credits=1, job="A173",
-                num_dependents=1, telephone="A192", foreign_worker="A201")
+    """An applicant made up for the tests."""
+    return dict(checking_account="A14", duration=9, credit_history="A31", purpose="A49",
+                credit_amount=7440.0, savings_account="A63", employment_since="A75", installment_rate=4,
+                personal_status="A91", other_debtors="A102", residence_since=1, property="A124", age=29,
+                other_installments="A142", housing="A153", existing_credits=3, job="A174",
+                num_dependents=2, telephone="A191", foreign_worker="A202")
 
 
 SCHEMA = ", ".join(f"{c} {'double' if c == 'credit_amount' else 'int' if c in ('duration', 'installment_rate', 'residence_since', 'age', 'existing_credits', 'num_dependents') else 'string'}" for c in APPLICANT_FIELDS)
