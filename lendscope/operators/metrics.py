@@ -27,8 +27,11 @@ def _f1(p: Column, r: Column) -> Column:
     return F.when(p + r == 0, F.lit(0.0)).otherwise(2 * p * r / (p + r))
 
 
-def predicted_class(prob: str | Column = "probability", threshold: float = 0.5) -> Column:
-    """1 when the probability is at or above the threshold (MLlib's own rule uses >)."""
+def predicted_class(prob: str | Column = "probability", threshold: float | Column = 0.5) -> Column:
+    """1 when the probability is at or above the threshold (MLlib's own rule uses >).
+
+    The threshold may be a column, where every row has its own model's.
+    """
     p = F.col(prob) if isinstance(prob, str) else prob
     return F.when(p >= F.lit(threshold), 1).otherwise(0)
 
@@ -213,7 +216,7 @@ def classification_report(preds: DataFrame, group_cols: Sequence[str], threshold
     return c.select(*group_cols, F.inline(rows))
 
 
-def model_metrics(preds: DataFrame, group_cols: Sequence[str], threshold: float = 0.5,
+def model_metrics(preds: DataFrame, group_cols: Sequence[str], threshold: float | Column = 0.5,
                   max_groups: int | None = None) -> DataFrame:
     """The five logged metrics per group: roc_auc, f1, precision, recall, log_loss."""
     g = list(group_cols)

@@ -23,8 +23,9 @@ def deployed_scorecard(spark: SparkSession, data_dir: str, model_id: str | None
     return model, LinearScorecard(load_terms(spark, data_dir, model.model_id))
 
 
-def deployed_ensemble(spark: SparkSession, data_dir: str, model_id: str | None = None):
-    model = resolve_model(spark, data_dir, "boosted", model_id)
+def deployed_ensemble(spark: SparkSession, data_dir: str, model_id: str | None = None,
+                      stage: str = "Production"):
+    model = resolve_model(spark, data_dir, "boosted", model_id, stage)
     return model, CompiledEnsemble(load_trees(spark, data_dir, model.model_id), model.base_margin)
 
 

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators import metrics, splits
@@ -20,8 +20,8 @@ from lendscope.operators.training import (
 )
 from lendscope.schema import DEFAULT_CUTOFF
 from lendscope.session import cut_lineage, output_dir, source_key
-from lendscope.sources.applications import current_applications, labelled_valid, training_rows
-from lendscope.sources.sinks import write_append, write_replace
+from lendscope.sources.applications import current_applications, labelled_valid, training_rows, valid_rows
+from lendscope.sources.sinks import path_exists, write_append, write_replace, write_whole
 
 
 def split_applicants(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -218,6 +218,8 @@ def train_and_register_models(spark: SparkSession, data_dir: str,
                                                              "max_iter": "1000"}, "logistic"),
               "boosted_trees": (fit_boosted(train, boosted), boosted.as_map(), "boosted")}
     root = output_dir(spark, "model_runs")
+    earlier = latest_saved_model(spark)
+    version = earlier["version"] + 1 if earlier else 1
     preds = None
     reg_rows = []
     for name, (model, params, kind) in models.items():
@@ -225,13 +227,13 @@ def train_and_register_models(spark: SparkSession, data_dir: str,
         model.write().overwrite().save(path)
         p = scored(model, test).withColumn("model_name", F.lit(name))
         preds = p if preds is None else preds.unionByName(p)
-        reg_rows.append((f"{name}:{run_id}", name, kind, run_id, "Staging", 0.5, path, params))
+        reg_rows.append((f"{name}:{run_id}", name, version, kind, run_id, "Staging", 0.5, path, params))
     quality = metrics.model_metrics(preds, ["model_name"], max_groups=len(models))
     champ = metrics.select_champion(quality.withColumn("run_id", F.lit(run_id)))
     result = champ.select("run_id", "model_name", *_split_sizes(data), "roc_auc", "f1", "precision", "recall", "log_loss",
                           "is_champion")
     registry = spark.createDataFrame(
-        reg_rows, "model_id string, model_name string, kind string, run_id string, stage string, "
+        reg_rows, "model_id string, model_name string, version int, kind string, run_id string, stage string, "
                   "threshold double, path string, params map<string,string>"
     ).withColumn("registered_at", F.current_timestamp())
     write_append(registry, f"{root}/registry")
@@ -244,6 +246,36 @@ def train_and_register_models(spark: SparkSession, data_dir: str,
     return spark.read.parquet(f"{root}/runs").where(F.col("run_id") == run_id).select(*result.columns)
 
 
+def latest_saved_model(spark: SparkSession, name: str = "boosted_trees") -> Row | None:
+    """The registry row of the model of this name that was saved last; None before the first."""
+    path = output_dir(spark, "model_runs", "registry")
+    if not path_exists(spark, path):
+        return None
+    saved = spark.read.parquet(path).where(F.col("model_name") == name)
+    return saved.orderBy(F.desc("registered_at"), F.desc("version")).first()
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str,
+                           boosted: BoostedParams | None = None) -> DataFrame:
+    """Score all valid current applications with the boosted model that was saved last.
+
+    The fitted transform and the trees are loaded as one pipeline. Where no model is saved yet,
+    one is trained and registered first, with the parameters ``boosted``. The scores are written
+    below a folder of the model's version, and a rerun replaces them.
+    """
+    saved = latest_saved_model(spark)
+    if saved is None:
+        train_and_register_models(spark, data_dir, boosted)
+        saved = latest_saved_model(spark)
+    apps = valid_rows(current_applications(spark, data_dir))
+    scores = scored(PipelineModel.load(saved["path"]), apps).select(
+        "application_id", F.lit(saved["model_name"]).alias("model_name"),
+        F.lit(saved["version"]).alias("version"), *scorecard_outputs(F.col("probability"), 0.5))
+    path = output_dir(spark, "saved_model_scores", source_key(data_dir), f"v{saved['version']}")
+    write_whole(scores, path)
+    return spark.read.parquet(path)
+
+
 def tune_and_refit_boosted(spark: SparkSession, data_dir: str, n_trials: int = 50, k: int = 5,
                            seed: int = 42) -> DataFrame:
     """Best trial of the search, refitted on the whole training split, scored on the test split."""
