@@ -16,6 +16,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Every row as often as its column ``times`` says, without that column.
+
+    Repeats come in runs, so no row holds a long array.
+    """
+    run = F.lit(1 << 16).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    last = F.least(F.col("_from") + run - 1, F.col(times))
+    return (rows.withColumn("_from", F.explode(F.sequence(one, F.col(times), run)))
+            .withColumn("_at", F.explode(F.sequence(F.col("_from"), last))).drop("_from", "_at", times))
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import read_table, words
+from lendscope.llm.common import read_table, repeat_rows, words
 
 #: Benchmark windows up to which they are broadcast: about 100 bytes each, so 20 MB.
 BROADCAST_WINDOWS = 200_000
@@ -74,10 +74,9 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, doc_id: s
     """Benchmark passages in each document.
 
     Returns one row per distinct (id, text): the id, ``text_hash``, ``n_words``, ``spans``
-    (sorted word ranges, start from 0, end exclusive), ``n_hit`` (words inside any span) and
-    ``items`` (ids of the items found). Null and empty texts have no words and no spans, null
-    ids are kept, exact repeats of a row count once, and other columns play no part. Without
-    items nothing is found.
+    (sorted word ranges, start from 0, end exclusive), ``n_hit`` (words inside any span),
+    ``items`` (ids of the items found) and ``n_rows``, how often the row occurs. Null and empty texts have no words and no spans, null
+    ids are kept, and other columns play no part. Without items nothing is found.
     """
     grams = item_windows(items, window, item_id, item_text)
     counts = {r["length"]: r["count"] for r in grams.groupBy("length").count().collect()}
@@ -102,17 +101,19 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, doc_id: s
 
     windows = F.concat(*[candidates(k) for k in sorted(counts) or [window]])
     rows = tokens.select("_doc", "text_hash", n.cast("bigint").alias("n_words"),
-                         F.explode_outer(windows).alias("_c"))
+                         F.posexplode_outer(windows).alias("_pos", "_c"))
     # Documents without a candidate get a key of their own, so that they spread over all tasks.
-    rows = rows.select("_doc", "text_hash", "n_words", "_c.start", "_c.end", F.coalesce(
+    first = F.coalesce(F.col("_pos") == 0, F.lit(True)).alias("_first")
+    rows = rows.select("_doc", "text_hash", "n_words", first, "_c.start", "_c.end", F.coalesce(
         "_c.gram", F.concat(F.lit("\x00"), F.col("text_hash").cast("string"))).alias("gram"))
     checked = rows.join(known, "gram", "left")
     span = F.when(F.col("items").isNotNull(), F.struct("start", "end"))
     found = checked.groupBy("_doc", "text_hash", "n_words").agg(
         F.sort_array(F.collect_set(span)).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+        F.count_if("_first").alias("n_rows"))
     return found.select(F.col("_doc").alias(doc_id), "text_hash", "n_words", "spans",
-                        _covered(F.col("spans")).alias("n_hit"), "items")
+                        _covered(F.col("spans")).alias("n_hit"), "items", "n_rows")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10,
@@ -129,7 +130,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_overlaps(read_table(spark, data_dir, "documents"),
                           read_table(spark, data_dir, "benchmark"))
     ids = F.sort_array(F.transform("items", lambda i: i.cast("string")))
-    return found.select(
+    return repeat_rows(found, "n_rows").select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))

@@ -9,6 +9,7 @@ of them in common. These bounds leave few templates and passages to compare.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -98,9 +99,10 @@ class NoticeFinder:
                         found.append((-dice, -size, at[i], at[j] + 1, name))
         chosen: list[tuple[int, int, str, float]] = []
         for dice, _, first, last, name in sorted(found):
-            if all(last < a or first > b for a, b, *_ in chosen):
-                chosen.append((first, last, name.partition("/")[0], -dice))
-        return [(name, dice, words[a].start(), words[b].end()) for a, b, name, dice in sorted(chosen)]
+            at = bisect(chosen, first, key=lambda c: c[0])
+            if (at == 0 or chosen[at - 1][1] < first) and (at == len(chosen) or last < chosen[at][0]):
+                chosen.insert(at, (first, last, name.partition("/")[0], -dice))
+        return [(name, dice, words[a].start(), words[b].end()) for a, b, name, dice in chosen]
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, threshold: float = 0.8,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import read_table
+from lendscope.llm.common import read_table, repeat_rows
 
 #: Kind, pattern, group whose length counts, and least length; in the order of equal starts.
 PATTERNS = [
@@ -62,17 +62,19 @@ def find_secrets(docs: DataFrame, scope: int = 300, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """Secrets of each document.
 
-    Returns one row per distinct (id, text): the id, ``text_hash`` and ``spans``, an array of
-    (start, kind, end) in code points, end exclusive, sorted by start and then by kind. Parts
-    belong together when at most ``scope`` code points lie between them. Null and empty texts
-    have no spans, null ids are kept, exact repeats of a row count once, and other columns
-    play no part.
+    Returns one row per distinct (id, text): the id, ``text_hash``, ``spans``, an array of
+    (start, kind, end) in code points, end exclusive, sorted by start and then by kind, and
+    ``n_rows``, how often the row occurs. Parts belong together when at most ``scope`` code
+    points lie between them. Null and empty texts have no spans, null ids are kept, and other
+    columns play no part.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     parts = docs.select(
         F.col(doc_id).alias("_doc"), F.xxhash64(text).alias("text_hash"),
         F.explode_outer(F.concat(*[_matches(body, *p) for p in PATTERNS])).alias("_p"),
     ).select("_doc", "text_hash", "_p.*")
+    # Repeats of a row collapse before the windows, which then hold the parts of one text only.
+    parts = parts.groupBy(*parts.columns).agg(F.count("*").alias("_rows"))
 
     by_doc = Window.partitionBy("_doc", "text_hash")
     before = by_doc.orderBy("start", "rank", "end").rowsBetween(Window.unboundedPreceding, 0)
@@ -91,11 +93,12 @@ def find_secrets(docs: DataFrame, scope: int = 300, doc_id: str = "doc_id",
             | (_is(("endpoint",)) & F.col("_by_id") & F.col("_by_secret")))
     kinds = F.array(*[F.lit(kind) for kind, *_ in PATTERNS])
     spans = F.sort_array(F.collect_set(F.when(keep, F.struct("start", "rank", "end"))))
-    return flagged.groupBy("_doc", "text_hash").agg(spans.alias("_spans")).select(
+    return flagged.groupBy("_doc", "text_hash").agg(
+        spans.alias("_spans"), F.max("_rows").alias("n_rows")).select(
         F.col("_doc").alias(doc_id), "text_hash",
         F.transform("_spans", lambda s: F.struct(
             s["start"].alias("start"), F.get(kinds, s["rank"]).alias("kind"),
-            s["end"].alias("end"))).alias("spans"))
+            s["end"].alias("end"))).alias("spans"), "n_rows")
 
 
 def mask_secrets(docs: DataFrame, scope: int = 300, mask: str = "[secret]",
@@ -131,7 +134,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
 
     strong = F.filter("spans", lambda s: s["kind"].isin(list(STRONG)))
-    return found.select(
+    return repeat_rows(found, "n_rows").select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
         count("hex").alias("n_hex"), F.sha2(joined(strong), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))

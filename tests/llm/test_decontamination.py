@@ -1,6 +1,7 @@
 import re
 
-from lendscope.llm.decontamination import drop_contaminated, find_overlaps
+from lendscope.llm.common import repeat_rows
+from lendscope.llm.decontamination import benchmark_overlaps, drop_contaminated, find_overlaps
 
 LONG = "one two three four five six seven eight nine ten eleven twelve"
 DOCS = [(1, f"Start. {LONG.upper()} end", "x"), (2, None, "x"), (3, "", "x"), (3, "", "x"),
@@ -32,10 +33,26 @@ def test_overlaps_match_a_plain_search(spark):
     for doc_id, text, _ in DOCS:
         r = got[doc_id]
         assert (r.n_words, r.n_hit, set(r["items"])) == _brute(text), doc_id
+        assert r.n_rows == (2 if doc_id == 3 else 1)
     assert {r.doc_id for r in drop_contaminated(docs, items).collect()} == {2, 3, 6, 7}
     assert drop_contaminated(docs, items).columns == docs.columns
 
 
+def test_every_repeated_row_has_a_result(spark, tmp_path):
+    rows = [*DOCS, DOCS[0], DOCS[0]]
+    spark.createDataFrame(rows, "doc_id long, text string, items string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(ITEMS, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = [r.doc_id for r in benchmark_overlaps(spark, str(tmp_path)).collect()]
+    assert len(got) == len(rows) and got.count(1) == 3 and got.count(3) == 2
+
+
+def test_long_repeats_come_back_whole(spark):
+    counted = spark.createDataFrame([("a", 150_000), ("b", 1)], "name string, n long")
+    assert {r.name: r["count"] for r in repeat_rows(counted, "n").groupBy("name").count().collect()} == {
+        "a": 150_000, "b": 1}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string, items string")
     items = spark.createDataFrame([], "item_id long, text string")
