@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm import url_rules, vector_search
 from lendscope.llm.html_text import extract_text, main_text
-from lendscope.llm.licenses import TEMPLATES, find_licenses
+from lendscope.llm.licenses import TEMPLATES, NoticeFinder, find_licenses
 
 
 def test_search_matches_all_scores(spark, monkeypatch):
@@ -66,3 +66,35 @@ def test_licence_notices(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
     got = {r.doc_id: [n.license for n in r.notices] for r in find_licenses(docs).collect()}
     assert got == {0: [], 1: [], 2: ["MIT"], 3: ["Apache-2.0"], 4: []}
+
+
+def test_versions_and_variants_of_licences():
+    finder = NoticeFinder(TEMPLATES, 0.8)
+    free = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as "
+            "published by the Free Software Foundation; either version {} of the License, or (at your option) any later "
+            "version.")
+    commons = "This work is licensed under {} Creative Commons {} License. To view a copy of this license, visit us."
+    bsd = TEMPLATES["BSD-2-Clause"].partition("[")[0] + "distribution.\n"
+    names = "Neither the name of Example nor the names of its contributors may be used to endorse or promote products " \
+            "derived from this software without specific prior written permission.\n"
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    for text, want in {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License (GPL), version 3.0.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License.": "GPL",
+        free.format("General Public License", 2): "GPL-2.0", free.format("General Public License", 3): "GPL-3.0",
+        free.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+        free.format("Affero General Public License", 3): "AGPL-3.0",
+        "Licensed under the Apache License, Version 1.1.": "Apache-1.1", "Distributed under GPLv3": "GPL-3.0",
+        TEMPLATES["Apache-2.0"]: "Apache-2.0", "Available under the Apache 2.0 licence": "Apache-2.0",
+        "Licensed under the Mozilla Public License, v. 2.0": "MPL-2.0",
+        TEMPLATES["MPL-2.0"]: "MPL-2.0", "Licensed under the 3-Clause BSD License": "BSD-3-Clause",
+        bsd + end: "BSD-2-Clause", bsd + "* " + names + end: "BSD-3-Clause", bsd + "3. " + names + end: "BSD-3-Clause",
+        commons.format("a", "Attribution 4.0 International"): "CC-BY-4.0",
+        commons.format("the", "Attribution-ShareAlike 4.0 International"): "CC-BY-SA-4.0",
+        commons.format("a", "Attribution-NonCommercial 4.0 International"): "CC-BY-NC-4.0",
+        commons.format("a", "Attribution-NonCommercial-NoDerivs 3.0 Unported"): "CC-BY-NC-ND-3.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY-SA.": "CC-BY-SA",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+    }.items():
+        assert [n[0] for n in finder.find("Some words.\n" + text + "\nMore words.")] == [want], text
