@@ -4,6 +4,7 @@ Markup is stripped into lines, one for each block of text. What lies in menus, h
 footers, sidebars, notices, adverts, forms, scripts or reader comments, and link text outside
 running text, leaves a line of length 0. Sums of text lengths over a sliding window of lines rise where
 the article begins and fall to nothing where it ends; the text between these points is kept.
+An article or main element stands for these points, unless more text lies between them outside it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from lendscope.llm.common import read_table
 
 WINDOW = 3
-#: Text lengths that a window must reach for an article to begin, where no element marks it.
+#: Text lengths that a window must reach for an article to begin.
 SURGE = 80
 
 _TOKEN = re.compile(
@@ -47,12 +48,12 @@ def _is_aside(tag: str, attributes: str) -> bool:
     return any(_ASIDE_NAME.search(a or b or c) for a, b, c in _NAMED.findall(attributes))
 
 
-def lines_of(page: str) -> tuple[list[str], np.ndarray, bool]:
-    """The page's lines, their text lengths, and whether an element marks the article.
+def lines_of(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The page's lines, their text lengths, and the lengths of those in an article or main element.
 
-    With such an element, lines outside it have length 0. A header inside it belongs to it.
+    Lines of links only have length 0 in the first. A header inside such an element belongs to it.
     """
-    lines, lengths, inside = [], [], []
+    lines, lengths, marked = [], [], []
     text: list[str] = []
     plain = depth = in_main = links = 0
     skipped = ""
@@ -63,8 +64,8 @@ def lines_of(page: str) -> tuple[list[str], np.ndarray, bool]:
         text.clear()
         if line:
             lines.append(line)
-            lengths.append(len(line) if plain or in_main else 0)
-            inside.append(in_main > 0)
+            lengths.append(len(line) if plain else 0)
+            marked.append(len(line) if in_main else 0)
         plain = 0
 
     at = 0
@@ -92,7 +93,7 @@ def lines_of(page: str) -> tuple[list[str], np.ndarray, bool]:
             close()
             lines.append("")
             lengths.append(0)
-            inside.append(False)
+            marked.append(0)
             skipped, depth = tag, 1
             continue
         if tag not in _INLINE:
@@ -105,9 +106,21 @@ def lines_of(page: str) -> tuple[list[str], np.ndarray, bool]:
         text.append(page[at:])
         plain += 1
     close()
-    marked = any(inside)
-    sizes = np.array(lengths, dtype=np.int64)
-    return lines, np.where(inside, sizes, 0) if marked else sizes, marked
+    return lines, np.array(lengths, dtype=np.int64), np.array(marked, dtype=np.int64)
+
+
+def _between_surge_and_dive(lengths: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Which lines have text between a surge and the next dive; no window reaches over an edge."""
+    ahead = np.concatenate([np.convolve(part, np.ones(WINDOW, np.int64))[WINDOW - 1:]
+                            for part in np.split(lengths, edges)])  # this line and the next two
+    surge = min(SURGE, int(ahead.max()))
+    ends = {*edges.tolist()}
+    kept, begun = np.zeros(len(lengths), bool), False
+    for i, (length, text) in enumerate(zip(lengths.tolist(), ahead.tolist())):
+        # The dive: no text in a whole window.
+        begun = (begun and text > 0 and i not in ends) or (length > 0 and text >= surge)
+        kept[i] = begun and length > 0
+    return kept
 
 
 def main_text(page: str | None) -> str:
@@ -115,19 +128,12 @@ def main_text(page: str | None) -> str:
     lines, lengths, marked = lines_of(page or "")
     if not lines:
         return ""
-    ahead = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1:]  # this line and the next two
-    most = int(ahead.max())
-    surge = 1 if marked else min(SURGE, most)
-    kept, i = [], 0
-    while most and i < len(lines):
-        if lengths[i] and ahead[i] >= surge:
-            while i < len(lines) and ahead[i] > 0:  # until the dive: no text in a whole window
-                if lengths[i]:
-                    kept.append(lines[i])
-                i += 1
-        else:
-            i += 1
-    return " ".join(kept)
+    inside = marked > 0
+    edges = np.flatnonzero(np.diff(inside)) + 1
+    kept = _between_surge_and_dive(lengths, edges)
+    if marked.sum() >= lengths[kept & ~inside].sum():
+        kept = inside
+    return " ".join(lines[i] for i in np.flatnonzero(kept))
 
 
 def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"),

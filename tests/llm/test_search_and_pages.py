@@ -60,6 +60,16 @@ def test_main_text(spark):
     assert [(r.text, r.n_chars) for r in extract_text(pages).collect()] == [("", 0), ("a b", 3)]
 
 
+def test_story_beside_a_marked_teaser():
+    story = [f"Paragraph {i} of the story tells at some length what happened on the river." for i in range(9)]
+    blocks = "".join(f"<p>{x}</p>" for x in story)
+    teaser = '<article><h2><a href="/x">Another story</a></h2><p>Read it soon.</p></article>'
+    for page in (f"<div>{blocks}</div>{teaser}", f"{teaser}<div>{blocks}</div>"):
+        assert main_text(f"<body><nav>Menu</nav>{page}</body>") == " ".join(story)
+    poem = "".join(f"<p>Line {i}</p>" for i in range(40))
+    assert main_text(f"<article>{poem}</article><div>{story[0]} {story[1]}</div>").endswith("Line 39")
+
+
 def test_licence_notices(spark):
     texts = [None, "", "A line.\n" + TEMPLATES["MIT/3"].replace(" ", "\n ", 9) + " The end.",
              "Intro. Licensed under the Apache License, version 2.0!", "The license of the bridge was under review."]
