@@ -28,6 +28,14 @@ def test_search_matches_all_scores(spark, monkeypatch):
     assert vector_search.nearest_vectors(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_search_reads_every_row(spark):
+    rows = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (1, [3.0, 0.0]), (None, [2.0, 0.0]), (None, [4.0, 0.0]), (2, [0.5, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(table, F.col("vec_id") == 0, scale=2).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in got] == [
+        (0, None, 16), (0, 1, 12), (0, None, 8), (0, 2, 2), (0, 1, -4)]
+
+
 def test_rules_match_a_plain_loop(spark, monkeypatch):
     monkeypatch.setattr(url_rules, "RANGE_ROWS", 5)
     urls = [None, "", "no scheme", "http://", "http://ORG/", "https://a.b.example.org/es/1?x=/en/", "x://org",
