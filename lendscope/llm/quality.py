@@ -13,15 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.common import read_table
 from lendscope.llm.shingles import slices
 
-#: Labelled documents, and lines of each, that the field is fitted on at most.
+#: Labelled documents that the field is fitted on at most, and lines in all after which no more are taken.
 FIT_DOCUMENTS = 4000
-FIT_LINES = 100
+FIT_LINES = 400_000
 #: Documents with a lower score are rejected.
 REJECT_BELOW = 0.3
 
@@ -200,8 +200,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
                 max_documents: int = FIT_DOCUMENTS, max_lines: int = FIT_LINES) -> LineField:
     """Fit the field on labelled documents that are not held out.
 
-    Takes the ``max_documents`` labelled ids with the least hashes and the first ``max_lines``
-    lines of each. Null labels and ids are left out. Without any label, or with labels of one
+    Takes whole documents in the order of their ids' hashes, ``max_documents`` at most, until they
+    have ``max_lines`` lines together. Null labels and ids are left out. Without any label, or with labels of one
     kind only, the field gives every text the same score.
     """
     chosen = (labels.where(F.col("quality").isNotNull() & ~is_held_out(doc_id))
@@ -210,8 +210,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n".join((t or "").split("\n", max_lines)[:max_lines])
-                     for t in batch.column("_text").to_pylist()]
+            texts = batch.column("_text").to_pylist()
             if texts:
                 own, length, counts = line_features(texts)
                 ends = np.concatenate([[0], np.cumsum(counts)])
@@ -221,8 +220,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
                     [batch.column("_quality").cast(pa.int32()), pa.array(packed, pa.binary())],
                     names=["quality", "lines"])
 
-    sample = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
+    labelled = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
         F.broadcast(chosen), "_id").select("_id", "_quality", "_text")
+    breaks = F.length("_text") - F.length(F.translate("_text", "\n", ""))
+    before = Window.orderBy(F.xxhash64("_id"), "_id").rowsBetween(Window.unboundedPreceding, -1)
+    taken = (labelled.groupBy("_id").agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1).alias("_lines"))
+             .select("_id", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+             .where(F.col("_before") < max_lines).select("_id"))
+    sample = labelled.join(F.broadcast(taken), "_id")
     rows = sample.mapInArrow(features, "quality int, lines binary").collect()
     rows = sorted((r["quality"], bytes(r["lines"])) for r in rows)
     if len({q for q, _ in rows}) < 2:

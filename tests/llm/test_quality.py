@@ -51,3 +51,12 @@ def test_held_out_accuracy(spark):
     assert len(held) > 40 and right >= 0.95 * len(held)
     none = fit_quality(docs, labels.limit(0))
     assert len({r.quality_score for r in score_quality(docs, none).collect()}) == 1
+
+
+def test_fit_reads_whole_texts(spark):
+    good, bad = "The quiet river ran slowly under the bridge.", "BUY ## NOW ## BUY ## NOW ## BUY ##"
+    rows = [(i, "\n".join([good] * 110 + [bad if i % 2 else good] * 90), 1 - i % 2) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    field = fit_quality(table.drop("quality"), table.drop("text"))
+    fine, spoilt = field.scores([rows[0][1], rows[1][1]])
+    assert fine > 0.7 and spoilt < 0.3
