@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 from lendscope.llm.common import read_table
 from lendscope.llm.shingles import slices
 
-#: Characters of distinct chunks after which a table starts afresh, which bounds a worker's memory.
-MAX_TABLE_CHARS = 20_000_000
+#: Characters of distinct chunks after which a table starts afresh, which bounds a worker's memory: a
+#: chunk takes some 200 bytes beside its characters.
+MAX_TABLE_CHARS = 4_000_000
 _MARK = "▁"
 _CHUNK = re.compile(" +[^ ]*")
 
