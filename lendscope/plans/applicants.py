@@ -9,6 +9,7 @@ from lendscope.functions.columns import (
     age_group, credit_per_month, errors_by_field, finite_or_null, validation_rules,
 )
 from lendscope.operators import splits
+from lendscope.operators.encoding import scaling_statistics
 from lendscope.plans.common_sql import (
     AGE_GROUP_SQL, CURRENT_VIEW_SQL, VALID_PREDICATE_SQL,
 )
@@ -135,19 +136,11 @@ def class_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataF
 
 
 def scaler_fit(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Mean and population deviation (1.0 when 0) of the eight scaled features, one pass."""
-    rows = training_rows(spark, data_dir, cutoff).withColumn("credit_per_month", credit_per_month())
-    aggs = [F.count("*").alias("_n")]
-    for i, f in enumerate(SCALED_FEATURES):
-        aggs += [F.avg(F.col(f).cast("double")).alias(f"_m{i}"),
-                 F.stddev_pop(F.col(f).cast("double")).alias(f"_s{i}")]
-    wide = rows.agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(f).alias("feature"),
-                               F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("std"))
-                      for i, f in enumerate(SCALED_FEATURES)])
-    scale = F.when((F.col("std") == 0) | F.col("std").isNull(), F.lit(1.0)).otherwise(F.col("std"))
-    return wide.select(F.col("_n").alias("n"), F.inline(cells)).select(
-        "position", "feature", "n", "mean", scale.alias("scale"))
+    """Mean and population deviation (1.0 when 0) of the eight scaled features, one pass.
+
+    An infinite amount counts as the largest finite one.
+    """
+    return scaling_statistics(training_rows(spark, data_dir, cutoff)).drop("low", "high")
 
 
 def one_hot_levels(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -205,9 +198,10 @@ FROM c
 """
 
 SCALER_FIT_SQL = "\nUNION ALL\n".join(
-    f"SELECT {i + 1} AS position, '{f}' AS feature, count(*) AS n, avg(x) AS mean, "
-    f"CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale "
-    f"FROM (SELECT CAST({CREDIT_BURDEN_SQL if f == 'credit_per_month' else f} AS DOUBLE) AS x FROM {_TRAINING})"
+    f"SELECT {i + 1} AS position, '{f}' AS feature, count(*) AS n, avg(y) AS mean, "
+    f"CASE WHEN stddev_pop(y) = 0 THEN 1.0 ELSE stddev_pop(y) END AS scale "
+    f"FROM (SELECT CASE WHEN isinf(x) THEN max(x) FILTER (WHERE isfinite(x)) OVER () ELSE x END AS y "
+    f"FROM (SELECT CAST({CREDIT_BURDEN_SQL if f == 'credit_per_month' else f} AS DOUBLE) AS x FROM {_TRAINING}))"
     for i, f in enumerate(SCALED_FEATURES))
 
 _RULES = ([(f"{c}:missing", f"{c} IS NULL") for c in APPLICANT_FIELDS]

@@ -17,9 +17,10 @@ def write_replace(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_whole(df: DataFrame, path: str) -> None:
+def write_whole(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as all that the table holds, so that rows of an earlier run don't stay."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by or []).parquet(path)
 
 
 def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
