@@ -6,6 +6,8 @@ stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,18 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def utc_time(text: str) -> Column:
+    """The moment that an ISO date or time names, in UTC unless it names a zone itself."""
+    moment = datetime.fromisoformat(text)
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+
+
+def utc_month(moment: str | Column) -> Column:
+    """First day of the UTC calendar month of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(_c(moment)) / 86_400_000_000).cast("int")
+    return F.to_date(F.trunc(F.date_from_unix_date(days), "month"))
+
+
 def credit_per_month(amount: str | Column = "credit_amount",
                      duration: str | Column = "duration") -> Column:
     """Amount over duration, durations below one month counted as one.

@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendscope.operators import metrics
+from lendscope.operators.scorecard import sigmoid
+from lendscope.operators.trees import predict_margins
+from lendscope.plans.scoring import deployed_ensemble, deployed_scorecard
 from lendscope.session import output_dir, source_key
-from lendscope.sources.applications import latest_versions
+from lendscope.sources.applications import labelled_valid, latest_versions
 from lendscope.sources.intake import parse_lines
 from lendscope.sources.sinks import write_csv_once, write_replace
-from lendscope.sources.tables import read_table
+from lendscope.sources.tables import read_csv, read_table
+
+
+def recoded_csv_path(spark: SparkSession, data_dir: str) -> str:
+    """Where ``ingest_credit_file`` writes the recoded table of a data folder as CSV."""
+    return output_dir(spark, "intake", source_key(data_dir), "recoded_csv")
 
 
 def ingest_credit_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,11 +31,38 @@ def ingest_credit_file(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, rejects = parse_lines(lines)
     root = output_dir(spark, "intake", source_key(data_dir))
     write_replace(rejects, f"{root}/quarantine")
-    write_csv_once(parsed, f"{root}/recoded_csv")
+    write_csv_once(parsed, recoded_csv_path(spark, data_dir))
     write_replace(parsed, f"{root}/parsed")
     return spark.read.parquet(f"{root}/parsed")
 
 
+def validate_on_credit_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well both Production models predict the outcomes recorded in the credit files, by intake month.
+
+    The files are recoded, written as CSV and scored as read back from it. Applicants count if their outcome is
+    known and they are within the scoring limits. Both models score the same rows in one pass, each
+    cut at its own threshold. The month stands in the file's path; files without one form a group of
+    their own, with a null month.
+    """
+    schema = ingest_credit_file(spark, data_dir).schema
+    files = read_csv(spark, recoded_csv_path(spark, data_dir), schema)
+    month = F.regexp_extract("file_name", r"^intake/(\d{4}-\d{2})", 1)
+    applicants = labelled_valid(files).withColumn("_month", month)
+    linear, card = deployed_scorecard(spark, data_dir)
+    boosted, trees = deployed_ensemble(spark, data_dir)
+    both = predict_margins(applicants.withColumn("_linear", card.margin()), trees, ["_month", "target", "_linear"])
+    models = F.array(*[F.struct(F.lit(m.model_id).alias("model_id"), F.lit(m.threshold).alias("_threshold"),
+                                sigmoid(F.col(margin)).alias("probability"))
+                       for m, margin in ((linear, "_linear"), (boosted, "margin"))])
+    scores = both.select("_month", "target", F.inline(models))
+    group = ["_month", "model_id"]
+    quality = metrics.model_metrics(scores, group, F.col("_threshold"))
+    sizes = scores.groupBy(*group).agg(F.count("*").alias("n"), F.avg("target").alias("bad_rate"))
+    return sizes.join(quality, group).select(
+        F.when(F.col("_month") != "", F.col("_month")).alias("intake_month"), "model_id", "n", "bad_rate", "roc_auc",
+        "f1", "precision", "recall", "log_loss")
+
+
 def upsert_applications(spark: SparkSession, curated_path: str, updates: DataFrame,
                         version_col: str = "loaded_at") -> DataFrame:
     """Merge newly loaded records into the curated table: one current row per application.

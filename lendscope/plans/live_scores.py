@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import nan_to_null
+from lendscope.functions.columns import nan_to_null, utc_month
 from lendscope.functions.pvalues import kolmogorov_p
 from lendscope.operators import metrics
 from lendscope.operators.drift import cdf_distances
@@ -26,9 +26,8 @@ HOLDOUT_NAMES = {"logistic": "logistic_regression", "boosted": "boosted_trees"}
 
 def _live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live scores with their month; failed ones have a null ``probability``."""
-    month = F.to_date(F.date_trunc("month", "scored_at")).alias("month")
     return read_table(spark, data_dir, "live_scores").select(
-        "score_id", "application_id", "model_id", "scored_at", month,
+        "score_id", "application_id", "model_id", "scored_at", utc_month("scored_at").alias("month"),
         nan_to_null(F.col("probability")).alias("probability"))
 
 

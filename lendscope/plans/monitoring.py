@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.functions.columns import utc_month
 from lendscope.operators import drift
 from lendscope.operators.drift import WINDOW
 from lendscope.schema import CODE_FIELDS, DEFAULT_CUTOFF, NUMERIC_FIELDS, TARGET
@@ -166,7 +167,7 @@ def monitor_drift_monthly(spark: SparkSession, data_dir: str, cutoff: str = DEFA
     of this source and cutoff, and a rerun replaces all of them.
     """
     base, cur = sides(spark, data_dir, cutoff)
-    cur = cur.withColumn("month", F.to_date(F.date_trunc("month", F.col("applied_at"))))
+    cur = cur.withColumn("month", utc_month("applied_at"))
     report = drift.drift_report(base, cur, DRIFT_NUMERIC, DRIFT_CATEGORICAL, window_col="month",
                                 max_windows=None).cache()
     rows = cur.groupBy("month").agg(F.count("*").alias("current_rows"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import is_valid_applicant
+from lendscope.functions.columns import is_valid_applicant, utc_time
 from lendscope.schema import DEFAULT_CUTOFF, KEY
 from lendscope.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def current_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_side(df: DataFrame, cutoff: str = DEFAULT_CUTOFF, col: str = "applied_at") -> DataFrame:
     """Add ``side``: 'baseline' before the cutoff, 'current' from it."""
     return df.withColumn(
-        "side", F.when(F.col(col) < F.to_timestamp(F.lit(cutoff)), "baseline").otherwise("current"))
+        "side", F.when(F.col(col) < utc_time(cutoff), "baseline").otherwise("current"))
 
 
 def valid_rows(df: DataFrame) -> DataFrame:
@@ -53,4 +53,4 @@ def labelled_valid(df: DataFrame) -> DataFrame:
 def training_rows(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Valid labelled current applications made before the cutoff."""
     current = current_applications(spark, data_dir)
-    return labelled_valid(current).where(F.col("applied_at") < F.to_timestamp(F.lit(cutoff)))
+    return labelled_valid(current).where(F.col("applied_at") < utc_time(cutoff))

@@ -31,9 +31,15 @@ def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+#: How CSV files are written and read back, so that every value returns: blanks at the ends, quotes and backslashes
+#: stay, and an empty string (quoted) is told from null (nothing).
+CSV_OPTIONS = {"header": "true", "lineSep": "\n", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv_once(df: DataFrame, path: str) -> None:
     """Write a CSV with a header; do nothing when the target already exists."""
-    df.write.mode("ignore").option("header", True).csv(path)
+    df.write.mode("ignore").options(**CSV_OPTIONS).csv(path)
 
 
 def path_exists(spark, path: str) -> bool:

@@ -1,4 +1,13 @@
+import numpy as np
+import pytest
+
+from lendscope.operators.trees import predict_margins
+from lendscope.plans.ingest import ingest_credit_file, validate_on_credit_files
+from lendscope.plans.scoring import deployed_ensemble, deployed_scorecard
+from lendscope.sources.applications import labelled_valid
 from lendscope.sources.intake import parse_lines
+from lendscope.sources.sinks import write_csv_once
+from lendscope.sources.tables import read_csv
 
 # Raw intake lines below are made up for the test.
 LINE = "A12 30 A33 A45 1985 A62 A74 1 A94 A102 3 A122 41 A142 A153 2 A171 0 A191 A202 {o}"
@@ -16,3 +25,39 @@ def test_parse_lines(spark):
     assert p[1].credit_amount == 1985.0 and p[1].foreign_worker == "A202"
     assert rj[3] == "blank line" and rj[4] == "expected 21 fields, found 22"
     assert rj[5] == "not an integer: duration"
+
+
+def test_csv_comes_back_as_written(spark, tmp_path):
+    rows = [(1, None, 1.5, "a"), (None, "", None, " padded\t"), (3, 'say "hi"', float("inf"), "back\\slash"),
+            (4, "a,b", 1e-300, "\\"), (5, "null", -0.1, "é\r"), (6, "#x", 1e22, '"')]
+    table = spark.createDataFrame(rows, "n int, s string, d double, t string")
+    path = str(tmp_path / "table")
+    write_csv_once(table, path)
+    write_csv_once(table.limit(1), path)  # it exists, so nothing happens
+    back = read_csv(spark, path, table.schema)
+    assert back.schema == table.schema and sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        read_csv(spark, path, "n int, other string, d double, t string").collect()
+
+
+def test_credit_files_validate_both_models(spark, sf001):
+    """Probabilities come from the scorecard and the trees applied by hand to the parsed lines."""
+    recoded = labelled_valid(ingest_credit_file(spark, sf001))
+    linear, card = deployed_scorecard(spark, sf001)
+    boosted, trees = deployed_ensemble(spark, sf001)
+    keyed = recoded.withColumn("_card", card.margin())
+    rows = predict_margins(keyed, trees, ["file_name", "target", "_card"]).toPandas()
+    rows["month"] = rows.file_name.str.extract(r"^intake/(\d{4}-\d{2})")[0]
+    got = {(r.intake_month, r.model_id): r for r in validate_on_credit_files(spark, sf001).collect()}
+    assert len(got) == 2 * rows.month.nunique(dropna=False)
+    for month, group in rows.groupby("month", dropna=False):
+        for model, margin in ((linear, group["_card"]), (boosted, group.margin)):
+            r = got[None if month != month else month, model.model_id]
+            y, p = group.target.to_numpy(), 1 / (1 + np.exp(-margin.to_numpy()))
+            wins = np.sign(p[y == 1][:, None] - p[y == 0][None, :])
+            said = p >= model.threshold
+            assert (r.n, r.bad_rate) == (len(y), pytest.approx(y.mean()))
+            assert r.roc_auc == (pytest.approx((wins.mean() + 1) / 2) if wins.size else None)
+            assert r.recall == pytest.approx((said & (y == 1)).sum() / max(1, (y == 1).sum()))
+            assert r.precision == pytest.approx((said & (y == 1)).sum() / max(1, said.sum()))
+            assert r.log_loss == pytest.approx(-np.log(np.where(y == 1, p, 1 - p)).mean())
