@@ -4,7 +4,9 @@ Markup is stripped into lines, one for each block of text. What lies in menus, h
 footers, sidebars, notices, adverts, forms, scripts or reader comments, and link text outside
 running text, leaves a line of length 0. Sums of text lengths over a sliding window of lines rise where
 the article begins and fall to nothing where it ends; the text between these points is kept.
-An article or main element stands for these points, unless more text lies between them outside it.
+
+An article or main element is a hint: its lines count as long ones, so that short ones at its ends are kept too.
+Where more text lies between such points outside it, that text is the article.
 """
 
 from __future__ import annotations
@@ -31,32 +33,45 @@ _TOKEN = re.compile(
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small "
                     "span strike strong sub sup time tt u var wbr img".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ASIDE = frozenset("nav header footer aside form button select dialog menu head".split())
+_ASIDE = frozenset("nav header footer aside button select dialog menu head".split())
 _MAIN = frozenset(("article", "main"))
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Names of what isn't the article. A word of its own in a class or id counts, as do names such as site-footer or
+# cookie-notice, but not has-sidebar or no-ads, which tell what else is on the page.
+_SAYS_WITH = r"(?<![\w-])(?!(?:has|have|no|with|without|show|hide|is|not|js)[_-])(?:[a-z0-9]+[_-]){0,3}"
+_ENDS_NAME = r"(?:[_-][a-z0-9]+){0,3}(?![\w-])"
+_COMMENTS = re.compile(_SAYS_WITH + r"(?:comments?|commentlist|disqus|replies|respond)" + _ENDS_NAME, re.I)
 _ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|"
-    r"footer|masthead|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|"
-    r"respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    _SAYS_WITH + r"(?:ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|masthead|menu|modal|nav\w*|"
+    r"newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|"
+    r"widget)" + _ENDS_NAME, re.I)
+# How an element is left out: always, or unless it turns out to hold the article.
+_ALWAYS, _UNLESS_ARTICLE = 1, 2
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
+def _left_out(tag: str, attributes: str) -> int:
     if tag in _ASIDE:
-        return True
-    if tag in ("html", "body", *_MAIN) or "=" not in attributes:
-        return False
-    return any(_ASIDE_NAME.search(a or b or c) for a, b, c in _NAMED.findall(attributes))
+        return _ALWAYS
+    if tag in ("html", "body", *_MAIN):
+        return 0
+    names = [a or b or c for a, b, c in _NAMED.findall(attributes)] if "=" in attributes else []
+    if any(_COMMENTS.search(name) for name in names):
+        return _ALWAYS
+    return _UNLESS_ARTICLE if tag == "form" or any(_ASIDE_NAME.search(name) for name in names) else 0
 
 
-def lines_of(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+def lines_of(page: str, opened: frozenset[int] = frozenset()) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The page's lines, their text lengths, and the lengths of those in an article or main element.
 
-    Lines of links only have length 0 in the first. A header inside such an element belongs to it.
+    Lines of links only have length 0 in the first. A header inside such an element belongs to it. A form or an
+    element with a telling name is left out, unless the page's first article or main element lies in it, or, on
+    pages without one, more text than outside. ``opened`` has the places of such elements found before.
     """
     lines, lengths, marked = [], [], []
     text: list[str] = []
-    plain = depth = in_main = links = 0
-    skipped = ""
+    plain = depth = in_main = links = mains = 0
+    skipped, begun, way, nested = "", 0, 0, 0
+    hidden: dict[int, int] = {}
 
     def close() -> None:
         nonlocal plain
@@ -75,37 +90,49 @@ def lines_of(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
             text.append(piece)
             if not links and not piece.isspace():
                 plain += 1
+        elif skipped and way == _UNLESS_ARTICLE:
+            hidden[begun] = hidden.get(begun, 0) + len(page[at:token.start()].strip())
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
             continue
         ends, empty = bool(token[2]), tag in _VOID or (token[4] or "").endswith("/")
-        if skipped:
+        if skipped and way == _UNLESS_ARTICLE and tag in _MAIN and not ends and not mains:
+            skipped = ""  # it only wraps the article
+        elif skipped:
             if tag == skipped and not empty:
                 depth += -1 if ends else 1
                 if depth == 0:
                     skipped = ""
+            elif tag in _MAIN and (not ends or nested):
+                nested += -1 if ends else 1
             elif ends and tag in ("body", "html", *_MAIN):
                 skipped = ""  # the skipped element was never closed
             if skipped or tag not in _MAIN:
                 continue
-        if not ends and not empty and _is_aside(tag, token[4]) and not (in_main and tag == "header"):
-            close()
-            lines.append("")
-            lengths.append(0)
-            marked.append(0)
-            skipped, depth = tag, 1
-            continue
+        if not ends and not empty and token.start() not in opened and not (in_main and tag == "header"):
+            way = _left_out(tag, token[4])
+            if way:
+                close()
+                lines.append("")
+                lengths.append(0)
+                marked.append(0)
+                skipped, begun, depth, nested = tag, token.start(), 1, 0
+                continue
         if tag not in _INLINE:
             close()
         if tag == "a":
             links = 0 if ends else 1
         if tag in _MAIN:
             in_main = max(0, in_main + (-1 if ends else 1))
+            mains += not ends
     if not skipped and at < len(page):
         text.append(page[at:])
         plain += 1
     close()
+    most = max(hidden, key=hidden.get, default=None)
+    if not sum(marked) and most is not None and hidden[most] > sum(lengths):
+        return lines_of(page, opened | {most})
     return lines, np.array(lengths, dtype=np.int64), np.array(marked, dtype=np.int64)
 
 
@@ -130,9 +157,12 @@ def main_text(page: str | None) -> str:
         return ""
     inside = marked > 0
     edges = np.flatnonzero(np.diff(inside)) + 1
-    kept = _between_surge_and_dive(lengths, edges)
-    if marked.sum() >= lengths[kept & ~inside].sum():
-        kept = inside
+    kept = _between_surge_and_dive(np.where(inside, np.maximum(marked, SURGE), lengths), edges)
+    outside = kept & ~inside
+    if marked.sum() >= lengths[outside].sum():
+        kept &= inside
+    else:
+        kept = outside | _between_surge_and_dive(lengths, edges)
     return " ".join(lines[i] for i in np.flatnonzero(kept))
 
 

@@ -1,10 +1,11 @@
 import re
+from html.parser import HTMLParser
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from lendscope.llm import url_rules, vector_search
-from lendscope.llm.html_text import extract_text, main_text
+from lendscope.llm.html_text import extract_text, main_text, page_texts
 from lendscope.llm.licenses import TEMPLATES, NoticeFinder, find_licenses
 
 
@@ -78,6 +79,52 @@ def test_story_beside_a_marked_teaser():
     assert main_text(f"<article>{poem}</article><div>{story[0]} {story[1]}</div>").endswith("Line 39")
 
 
+def test_wrappers_of_the_article_are_kept():
+    story = "".join(f"<p>Paragraph {i} of the story tells at some length what happened.</p>" for i in range(5))
+    want = " ".join(f"Paragraph {i} of the story tells at some length what happened." for i in range(5))
+    article, plain = f"<article>{story}</article>", f"<div>{story}</div>"
+    menu, foot = '<div class="site-menu">Home</div>', '<div id="page-footer"><p>All rights reserved by us.</p></div>'
+    for wrapper in ('<div class="page has-sidebar">', '<div class="content no-ads">', '<form id="aspnetForm" action="/">',
+                    '<section class="widget">'):
+        end = f"</{wrapper[1:].split()[0]}>"
+        for text in (article, plain):
+            assert main_text(f"<body>{menu}{wrapper}{menu}{text}{foot}{end}</body>") == want, (wrapper, text)
+    thread = '<div id="comments">' + "<article><p>I think that this comment is longer than the story.</p></article>" * 20 + "</div>"
+    for text in (article, plain):
+        assert main_text(f"<body>{menu}{text}{thread}</body>") == want
+    assert main_text(f"<form>{'<input>' * 3}<p>Your name</p></form>{article}") == want
+
+
+class _ArticleText(HTMLParser):
+    """Text of the article element by a tag parser: the plain way on pages that have one."""
+
+    def __init__(self):
+        super().__init__()
+        self.inside, self.parts = 0, []
+
+    def handle_starttag(self, tag, attrs):
+        self.inside += tag == "article"
+        self.parts.append("" if tag == "b" else " ")
+
+    def handle_endtag(self, tag):
+        self.inside -= tag == "article"
+        self.parts.append("" if tag == "b" else " ")
+
+    def handle_data(self, data):
+        self.parts.append(data if self.inside else "")
+
+
+def test_report_of_all_pages(spark, sf01):
+    pages = {r.page_id: r for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
+    got = page_texts(spark, sf01).collect()
+    assert len(got) == len(pages)
+    for row in got:
+        parser = _ArticleText()
+        parser.feed(pages[row.page_id].html or "")
+        want = " ".join("".join(parser.parts).split())
+        assert (row.url, row.text, row.n_chars) == (pages[row.page_id].url, want, len(want))
+
+
 def test_licence_notices(spark):
     texts = [None, "", "A line.\n" + TEMPLATES["MIT/3"].replace(" ", "\n ", 9) + " The end.",
              "Intro. Licensed under the Apache License, version 2.0!", "The license of the bridge was under review."]
