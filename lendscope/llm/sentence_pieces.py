@@ -14,12 +14,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendscope.llm.common import read_table
 from lendscope.llm.shingles import slices
@@ -127,11 +129,35 @@ def _coder(model: bytes) -> PieceCoder:
     return _LOADED[model]
 
 
-def _model(spark: SparkSession, path: str):
+def _model(spark: SparkSession, path: str) -> Broadcast:
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())  # one vocabulary: about a MB
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encoded(model: Broadcast, batches: Batches) -> Batches:
+    """``doc_id`` and ``ids`` of batches of ids and texts."""
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        for a, b in slices(texts):
+            ids, counts = _coder(model.value).encode(texts[a:b])
+            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(a, b - a), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
+                names=["doc_id", "ids"])
+
+
+def _decoded(model: Broadcast, at: int, text: str, batches: Batches) -> Batches:
+    """Batches with a further column ``text``, decoded from the ids in column ``at``."""
+    for batch in batches:
+        column = batch.column(at)
+        rows = [np.asarray(row.values if row.is_valid else [], np.int32) for row in column]
+        texts = pa.array(_coder(model.value).decode(rows), pa.string(), mask=np.asarray(column.is_null()))
+        yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text])
+
+
 def encode_texts(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` (array<int>) of every row, from the begin id to the end id.
 
@@ -139,49 +165,42 @@ def encode_texts(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text:
     columns play no part. Models whose pieces cross whitespace or that rewrite texts are refused.
     """
     model = _model(docs.sparkSession, model_file)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in slices(texts):
-                ids, counts = _coder(model.value).encode(texts[a:b])
-                ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
-                    names=["doc_id", "ids"])
-
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_t"))
     schema = rows.select("doc_id", F.array().cast("array<int>").alias("ids")).schema
-    return rows.mapInArrow(run, schema).withColumnRenamed("doc_id", doc_id)
+    return rows.mapInArrow(partial(_encoded, model), schema).withColumnRenamed("doc_id", doc_id)
 
 
 def decode_ids(coded: DataFrame, model_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """All columns of ``coded`` and ``text``, the text of the ids; null where they are null."""
     model = _model(coded.sparkSession, model_file)
-    at = coded.columns.index(ids)
+    schema = coded.withColumn(text, F.lit(None).cast("string")).schema
+    return coded.mapInArrow(partial(_decoded, model, coded.columns.index(ids), text), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(at)
-            rows = [np.asarray(row.values if row.is_valid else [], np.int32) for row in column]
-            texts = pa.array(_coder(model.value).decode(rows), pa.string(), mask=np.asarray(column.is_null()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text])
 
-    return coded.mapInArrow(run, coded.withColumn(text, F.lit(None).cast("string")).schema)
+def round_trips(docs: DataFrame, model_file: str) -> DataFrame:
+    """Digests of every document's ids and of the text that they decode to.
 
+    Columns: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian 32-bit integers) and
+    ``decoded_sha256``. Texts are encoded and decoded in one pass, so that a task needs one Python worker.
+    """
+    model = _model(docs.sparkSession, model_file)
 
-@F.arrow_udf(T.StringType())
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    """SHA-256 of each array of ids as little-endian 32-bit integers."""
-    from hashlib import sha256
+    def run(batches: Batches) -> Batches:
+        for batch in _decoded(model, 1, "text", _encoded(model, batches)):
+            ids = [np.asarray(row.values, "<i4") for row in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(row) for row in ids], pa.int64()),
+                 pa.array([sha256(row.tobytes()).hexdigest() for row in ids], pa.string()),
+                 pa.array([sha256(text.as_py().encode()).hexdigest() for text in batch.column("text")], pa.string())],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return pa.array([sha256(np.asarray(row.values, "<i4").tobytes()).hexdigest() for row in ids])
+    rows = docs.select("doc_id", "text")
+    schema = rows.select("doc_id", F.lit(0).cast("bigint").alias("n_tokens"), F.lit("").alias("ids_sha256"),
+                         F.lit("").alias("decoded_sha256")).schema
+    return rows.mapInArrow(run, schema)
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's ids, and the digest of the text that they decode to."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = encode_texts(read_table(spark, data_dir, "documents"), file)
-    return decode_ids(coded, file).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+    return round_trips(read_table(spark, data_dir, "documents"), file)
