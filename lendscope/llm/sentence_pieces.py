@@ -3,7 +3,7 @@
 A piece may begin with whitespace markers but never reaches past one into the next word. So a text
 falls into chunks, each of a word and the blanks before it, whose ids don't depend on the chunks around it. A
 table holds the ids of every distinct chunk. A text is then a row of positions in that table, and its ids
-are gathered by them. Decoding looks up distinct runs of ids in the same way.
+are gathered by them. Decoding joins what the pieces read as.
 
 A worker keeps its own table: one for the whole corpus would grow with it, and every word
 of every text would have to be shuffled to meet it.
@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from hashlib import sha256
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,34 +29,17 @@ from lendscope.llm.shingles import slices
 
 #: Characters of distinct chunks after which a table starts afresh, which bounds a worker's memory: a
 #: chunk takes some 200 bytes beside its characters.
-MAX_TABLE_CHARS = 4_000_000
+MAX_TABLE_CHARS = 8_000_000
 _MARK = "▁"
 _CHUNK = re.compile(" +[^ ]*")
 
 
-class _Table:
-    """Values of distinct keys, one after another, and where each key's values begin."""
+class _Numbers(dict):
+    """Numbers for distinct keys; a new key gets the next one."""
 
-    def __init__(self) -> None:
-        self.number: dict = {}
-        self.values: list[np.ndarray] = [np.empty(0, np.int32)]
-        self.sizes: list[int] = []
-        self.weight = 0
-
-    def add(self, keys: Sequence[str], found: Sequence[Sequence[int]]) -> None:
-        for key, ids in zip(keys, found):
-            self.number[key] = len(self.sizes)
-            self.sizes.append(len(ids))
-            self.weight += len(key)
-        self.values = [np.concatenate([*self.values, *(np.asarray(ids, np.int32) for ids in found)])]
-
-    def gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All values of the keys at these positions, in order, and how many each key has."""
-        sizes = np.array(self.sizes, np.int64)
-        begins = np.cumsum(sizes) - sizes
-        counts = sizes[at]
-        before = np.cumsum(counts) - counts
-        return self.values[0][np.repeat(begins[at] - before, counts) + np.arange(counts.sum())], counts
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
 
 
 class PieceCoder:
@@ -64,60 +48,75 @@ class PieceCoder:
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.library = SentencePieceProcessor(model_proto=model)
-        pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
+        self.library = library = SentencePieceProcessor(model_proto=model)
+        every = range(library.get_piece_size())
+        pieces = [library.id_to_piece(i) for i in every]
         probe = " ﬁ  Ａ\t "
         if (any(_MARK in p.lstrip(_MARK) for p in pieces)
-                or self.library.normalize(probe) != (" " + probe).replace(" ", _MARK)):
+                or library.normalize(probe) != (" " + probe).replace(" ", _MARK)):
             raise ValueError("pieces of this model may cross whitespace, or it rewrites texts")
         self.begins_word = np.array([p.startswith(_MARK) for p in pieces])
-        self.silent = np.array([self.library.is_control(i) for i in range(len(pieces))])
-        self.chunks, self.runs = _Table(), {}
-        self.runs_weight = 0
+        self.silent = np.array([library.is_control(i) for i in every])
+        # What each piece reads as. Bytes of a character outside the vocabulary only read together.
+        value = [int(p[3:5], 16) if library.is_byte(i) else 0 for i, p in enumerate(pieces)]
+        self.joint = np.array([library.is_unknown(i) or value[i] > 127 for i in every])
+        self.reads = ["" if library.is_control(i) else chr(value[i]) if library.is_byte(i) else p.replace(_MARK, " ")
+                      for i, p in enumerate(pieces)]
+        self._start_table()
+
+    def _start_table(self) -> None:
+        """An empty table but for a lone marker, which the library can't be given, and the ends of a text."""
+        self.number = _Numbers({" ": 0, "begin": 1, "end": 2})
+        self.ids = np.array([self.library.piece_to_id(_MARK), self.library.bos_id(), self.library.eos_id()], np.int32)
+        self.sizes, self.chars = np.ones(3, np.int64), 0
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, with begin and end ids, and the number of ids of each text."""
-        if self.chunks.weight > MAX_TABLE_CHARS or not self.chunks.sizes:
-            self.chunks = _Table()
-            # The library takes no empty word, so a lone marker and the ends of a text stand in advance.
-            self.chunks.add([" ", "begin", "end"], [[self.library.piece_to_id(_MARK)], [self.library.bos_id()],
-                                                    [self.library.eos_id()]])
-        number = self.chunks.number
-        rows = [["begin", *_CHUNK.findall(" " + text.replace(_MARK, " ")), "end"] if text else ["begin", "end"]
-                for text in texts]
-        new = list({chunk for row in rows for chunk in row if chunk not in number})
+        if self.chars > MAX_TABLE_CHARS:
+            self._start_table()
+        number, at, ends = self.number.__getitem__, [], []
+        for text in texts:
+            at.append(1)
+            if text:
+                at.extend(map(number, _CHUNK.findall(" " + text.replace(_MARK, " "))))
+            at.append(2)
+            ends.append(len(at))
+        new = list(islice(self.number, len(self.sizes), None))
         if new:
-            self.chunks.add(new, self.library.encode([chunk[1:] for chunk in new], num_threads=1))
-        size = np.array([len(row) for row in rows], np.int64)
-        at = np.fromiter((number[chunk] for row in rows for chunk in row), np.int64, size.sum())
-        ids, counts = self.chunks.gather(at)
-        return ids, np.add.reduceat(counts, np.cumsum(size) - size) if len(rows) else counts
+            found = self.library.encode([chunk[1:] for chunk in new], num_threads=1)
+            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
+            self.chars += sum(map(len, new))
+        # Each chunk's ids stand together in the table; take them chunk by chunk.
+        places = np.array(at, np.int64)
+        counts = self.sizes[places]
+        begins = (np.cumsum(self.sizes) - self.sizes)[places]
+        before = np.cumsum(counts) - counts
+        ids = self.ids[np.repeat(begins - before, counts) + np.arange(counts.sum())]
+        return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[[0, *ends]])
 
     def decode(self, rows: Sequence[np.ndarray]) -> list[str]:
         """The text of each row of ids; begin, end and other control ids are silent."""
-        if self.runs_weight > MAX_TABLE_CHARS:
-            self.runs, self.runs_weight = {}, 0
         texts = []
         for ids in rows:
             ids = ids[~self.silent[ids]]
-            word = self.begins_word[ids]
-            cuts = np.flatnonzero(word)
-            bounds = [0, *cuts[cuts > 0].tolist(), len(ids)]
-            data = ids.tobytes()
-            parts = []
-            for a, b in zip(bounds, bounds[1:]):
-                run = data[4 * a:4 * b]
-                text = self.runs.get(run)
-                if text is None:
-                    # The library drops the blank that it takes to have been put before a text.
-                    blank = " " if b > a and word[a] else ""
-                    text = self.runs[run] = blank + self.library.decode(ids[a:b].tolist())
-                    self.runs_weight += len(text)
-                parts.append(text)
-            text = "".join(parts)
-            texts.append(text[1:] if len(ids) and word[0] else text)
+            joint = self.joint[ids]
+            if joint.any():
+                # The library reads the words that hold such bytes.
+                word = np.cumsum(self.begins_word[ids])
+                cuts = np.flatnonzero(np.diff(np.isin(word, word[joint]))) + 1
+                text = "".join(self._read(part) for part in np.split(ids, cuts))
+            else:
+                text = "".join(map(self.reads.__getitem__, ids.tolist()))
+            # The library drops the blank that it takes to have been put before a text.
+            texts.append(text[1:] if len(ids) and self.begins_word[ids[0]] else text)
         return texts
 
+    def _read(self, ids: np.ndarray) -> str:
+        if not self.joint[ids].any():
+            return "".join(map(self.reads.__getitem__, ids.tolist()))
+        return " " * int(self.begins_word[ids[0]]) + self.library.decode(ids.tolist())
+
 
 _LOADED: dict[bytes, PieceCoder] = {}
 
