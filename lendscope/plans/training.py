@@ -71,7 +71,7 @@ def read_splits(spark: SparkSession, folder: str) -> TrainingSplits:
     return TrainingSplits(ApplicantEncoderModel.load(f"{folder}/transform"), train, test)
 
 
-def saved_splits_folder(data_dir: str, spark: SparkSession) -> str:
+def saved_splits_folder(spark: SparkSession, data_dir: str) -> str:
     """Where ``prepare_training_splits`` keeps the splits of a data folder."""
     return output_dir(spark, "training_splits", source_key(data_dir), "saved")
 
@@ -92,7 +92,7 @@ def prepare_training_splits(spark: SparkSession, data_dir: str, seed: int = 42)
 
     The splits are written partitioned by split, key and label beside the features. A rerun replaces them.
     """
-    folder = saved_splits_folder(data_dir, spark)
+    folder = saved_splits_folder(spark, data_dir)
     write_splits(spark, data_dir, folder, seed)
     return spark.read.parquet(f"{folder}/splits")
 
