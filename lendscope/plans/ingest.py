@@ -12,7 +12,7 @@ from lendscope.plans.scoring import deployed_ensemble, deployed_scorecard
 from lendscope.session import output_dir, source_key
 from lendscope.sources.applications import labelled_valid, latest_versions
 from lendscope.sources.intake import parse_lines
-from lendscope.sources.sinks import write_csv_once, write_replace
+from lendscope.sources.sinks import path_exists, write_append, write_csv_once, write_replace
 from lendscope.sources.tables import read_csv, read_table
 
 
@@ -64,20 +64,27 @@ def validate_on_credit_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_applications(spark: SparkSession, curated_path: str, updates: DataFrame,
-                        version_col: str = "loaded_at") -> DataFrame:
+                        version_col: str = "loaded_at", increment: str | None = None) -> DataFrame:
     """Merge newly loaded records into the curated table: one current row per application.
 
     The latest ``version_col`` wins. The merged snapshot is written to a new version
     folder and read back, so readers of the previous version are never disturbed; the
     curated table's folder holds ``v=<n>`` versions and the highest finished one is current.
     A run that stopped halfway leaves an unfinished version, which the next run replaces;
-    merging the same records again changes nothing.
+    merging the same records again changes nothing. Finished increments are remembered by their name, and one
+    that is named again isn't read.
     """
     current, version = read_curated(spark, curated_path)
+    log = f"{curated_path.rstrip('/')}/increments"
+    if increment is not None and current is not None and path_exists(spark, log):
+        if not spark.read.parquet(log).where(F.col("increment") == increment).isEmpty():
+            return current
     merged = updates if current is None else current.unionByName(updates)
     latest = latest_versions(merged, version=version_col)
     target = f"{curated_path.rstrip('/')}/v={version + 1:06d}"
     latest.write.mode("overwrite").parquet(target)
+    if increment is not None:
+        write_append(spark.createDataFrame([(increment, version + 1)], "increment string, version int"), log)
     return spark.read.parquet(target)
 
 

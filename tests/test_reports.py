@@ -96,3 +96,13 @@ def test_upsert_replaces_an_unfinished_version(spark, sf001, tmp_path):
     (tmp_path / "curated" / "v=000002").mkdir()
     merged = ingest.upsert_applications(spark, table, records)
     assert merged.count() == current_applications(spark, sf001).count()
+
+
+def test_upsert_remembers_increments(spark, sf001, tmp_path):
+    records = load_applications(spark, sf001)
+    table = str(tmp_path / "curated")
+    early = records.where("loaded_at < '2023-01-01'")
+    first = ingest.upsert_applications(spark, table, early, increment="2022").count()
+    assert ingest.upsert_applications(spark, table, records, increment="2022").count() == first
+    merged = ingest.upsert_applications(spark, table, records, increment="2023")
+    assert merged.count() == current_applications(spark, sf001).count() > first
