@@ -20,7 +20,7 @@ from lendscope.session import cut_lineage
 
 #: Vectors and queries in a block; a task compares one block of each.
 BLOCK = 16_384
-QUERY_BLOCK = 2_048
+QUERY_BLOCK = 16_384
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
