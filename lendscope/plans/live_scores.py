@@ -1,6 +1,6 @@
-"""Jobs on the scores that deployed models gave in production: drift and realised quality.
+"""Jobs on the scores that deployed models gave in production: drift, realised quality, and agreement with the models.
 
-Both report one row per model and UTC calendar month of scoring.
+All report one row per model and UTC calendar month of scoring.
 """
 
 from __future__ import annotations
@@ -8,13 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import nan_to_null, utc_month
+from lendscope.functions.columns import is_valid_applicant, nan_to_null, utc_month
 from lendscope.functions.pvalues import kolmogorov_p
 from lendscope.operators import metrics
 from lendscope.operators.drift import cdf_distances
-from lendscope.schema import DISTANCE_THRESHOLD, P_VALUE_THRESHOLD, SMALL_BASELINE_ROWS
+from lendscope.operators.scorecard import sigmoid
+from lendscope.operators.trees import compare_margins
+from lendscope.plans.scoring import deployed_ensemble, deployed_scorecard
+from lendscope.schema import APPLICANT_FIELDS, DISTANCE_THRESHOLD, P_VALUE_THRESHOLD, SMALL_BASELINE_ROWS
 from lendscope.session import output_dir, source_key
-from lendscope.sources.applications import current_applications
+from lendscope.sources.applications import current_applications, load_applications
 from lendscope.sources.models import registry
 from lendscope.sources.sinks import write_whole
 from lendscope.sources.tables import read_table
@@ -111,3 +114,50 @@ def backtest_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.join(quality, GROUP, "left").select(
         *GROUP, "n_scored", "n_known", "mean_probability", "bad_rate", "roc_auc", "precision",
         "recall", "f1", "log_loss")
+
+
+def _data_of_its_time(scores: DataFrame, records: DataFrame) -> DataFrame:
+    """Scores with the application's version loaded last by then, or else the first one; ``_found`` if there is any."""
+    loaded = F.unix_micros("loaded_at")
+    known = F.col("loaded_at") <= F.col("scored_at")
+    order = F.struct(known.alias("known"), F.when(known, loaded).otherwise(-loaded).alias("at"))
+    fields = records.select("application_id", "loaded_at", *APPLICANT_FIELDS)
+    kept = [c for c in scores.columns if c != "score_id"]
+    best = scores.join(fields, "application_id", "left").groupBy("score_id").agg(
+        *[F.first(c).alias(c) for c in kept], F.max_by(F.struct(*APPLICANT_FIELDS), order).alias("_fields"),
+        F.count("loaded_at").alias("_versions"))
+    return best.select("score_id", *kept, (F.col("_versions") > 0).alias("_found"), "_fields.*")
+
+
+def reconcile_live_scores(spark: SparkSession, data_dir: str, tolerance: float = 1e-4) -> DataFrame:
+    """How far the scores given in production depart from what their models give the applicant data of that time.
+
+    A score has no expected value if its model or application isn't known, or if a scorecard meets an applicant
+    outside its limits. All models are applied in one pass. Scores that differ by more than ``tolerance`` are
+    written with both probabilities below a folder of this source; a rerun replaces them.
+    """
+    scores = _live(spark, data_dir).where(F.col("probability").isNotNull())
+    applicants = _data_of_its_time(scores, load_applications(spark, data_dir))
+    models = registry(spark, data_dir).select("model_id", "kind", "threshold").collect()
+    cards = {f"_card{i}": m for i, m in enumerate(models) if m["kind"] == "logistic"}
+    trees = {f"_trees{i}": m for i, m in enumerate(models) if m["kind"] == "boosted"}
+    for name, m in cards.items():
+        _, card = deployed_scorecard(spark, data_dir, m["model_id"])
+        applicants = applicants.withColumn(name, F.when(is_valid_applicant(), card.margin()))
+    ensembles = {name: deployed_ensemble(spark, data_dir, m["model_id"])[1] for name, m in trees.items()}
+    margins = compare_margins(applicants, ensembles, ["score_id", "_found", *GROUP, "probability", *cards])
+    own, threshold = F.lit(None).cast("double"), F.lit(None).cast("double")
+    for name, m in {**cards, **{f"{name}_margin": m for name, m in trees.items()}}.items():
+        mine = F.col("model_id") == m["model_id"]
+        own, threshold = F.when(mine, F.col(name)).otherwise(own), F.when(mine, m["threshold"]).otherwise(threshold)
+    root = output_dir(spark, "reconciled_scores", source_key(data_dir))
+    write_whole(margins.select("score_id", *GROUP, "probability", nan_to_null(F.when(F.col("_found"), sigmoid(own)))
+                               .alias("expected"), threshold.alias("threshold")), f"{root}/all")
+    checked = spark.read.parquet(f"{root}/all")
+    p, expected, cut = F.col("probability"), F.col("expected"), F.col("threshold")
+    differs = F.abs(p - expected) > tolerance
+    write_whole(checked.where(differs), f"{root}/different")
+    return checked.groupBy(*GROUP).agg(
+        F.count("*").alias("n_scored"), F.count(expected).alias("n_recomputed"), F.count_if(differs).alias("n_different"),
+        F.avg(p - expected).alias("mean_difference"), F.avg(F.abs(p - expected)).alias("mean_abs_difference"),
+        F.count_if((p >= cut) != (expected >= cut)).alias("n_label_changed"))
