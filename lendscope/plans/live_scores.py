@@ -1,16 +1,18 @@
-"""Jobs on the scores that deployed models gave in production: drift, realised quality, and agreement with the models.
+"""Jobs on the scores that deployed models gave in production: drift, realised quality, agreement with the models,
+true default rates and equal treatment.
 
-All report one row per model and UTC calendar month of scoring.
+Months are UTC calendar months of scoring.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import is_valid_applicant, nan_to_null, utc_month
+from lendscope.functions.columns import age_group, is_valid_applicant, nan_to_null, utc_month
 from lendscope.functions.pvalues import kolmogorov_p
 from lendscope.operators import metrics
+from lendscope.operators.calibration import apply_curves, fit_curves
 from lendscope.operators.drift import cdf_distances
 from lendscope.operators.scorecard import sigmoid
 from lendscope.operators.trees import compare_margins
@@ -35,12 +37,12 @@ def _live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(model_id, probability) of every registered model's held-out test scores."""
+    """(model_id, probability, target) of every registered model's held-out test scores."""
     name = F.create_map(*[F.lit(x) for pair in HOLDOUT_NAMES.items() for x in pair])[F.col("kind")]
     models = registry(spark, data_dir).select("model_id", "run_id", name.alias("model_name"))
     test = read_table(spark, data_dir, "holdout_predictions").where(
         (F.col("split") == "test") & ~F.isnan("probability"))
-    return test.join(F.broadcast(models), ["run_id", "model_name"]).select("model_id", "probability")
+    return test.join(F.broadcast(models), ["run_id", "model_name"]).select("model_id", "probability", "target")
 
 
 def monitor_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +92,13 @@ def monitor_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def _last_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's last score of each application, with the month it was given."""
+    newest = F.struct("scored_at", "score_id")
+    return _live(spark, data_dir).where(F.col("probability").isNotNull()).groupBy("application_id", "model_id").agg(
+        F.max_by("probability", newest).alias("probability"), F.max_by("month", newest).alias("month"))
+
+
 def backtest_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of live scores against the outcomes that became known later.
 
@@ -97,13 +106,9 @@ def backtest_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     known outcome stay, with null measures. Classes are cut at the model's own threshold,
     0.5 for models that aren't registered.
     """
-    newest = F.struct("scored_at", "score_id")
-    last = _live(spark, data_dir).where(F.col("probability").isNotNull()).groupBy(
-        "application_id", "model_id").agg(
-        F.max_by("probability", newest).alias("probability"), F.max_by("month", newest).alias("month"))
     outcomes = current_applications(spark, data_dir).select("application_id", "target")
     thresholds = registry(spark, data_dir).select("model_id", "threshold")
-    scores = last.join(outcomes, "application_id", "left").join(F.broadcast(thresholds), "model_id", "left")
+    scores = _last_scores(spark, data_dir).join(outcomes, "application_id", "left").join(F.broadcast(thresholds), "model_id", "left")
     known = scores.where(F.col("target").isNotNull())
     quality = metrics.model_metrics(known, GROUP, F.coalesce("threshold", F.lit(0.5)))
     y = F.col("target")
@@ -161,3 +166,49 @@ def reconcile_live_scores(spark: SparkSession, data_dir: str, tolerance: float =
         F.count("*").alias("n_scored"), F.count(expected).alias("n_recomputed"), F.count_if(differs).alias("n_different"),
         F.avg(p - expected).alias("mean_difference"), F.avg(F.abs(p - expected)).alias("mean_abs_difference"),
         F.count_if((p >= cut) != (expected >= cut)).alias("n_label_changed"))
+
+
+def calibrate_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every production score with the default rate that such scores had among held-out applicants.
+
+    Training weighs defaults up, so raw probabilities are too high. Each model's calibration curve is fitted on its
+    held-out test scores and saved below a folder of this source; a rerun replaces it. Failed scores and
+    those of models without held-out scores have a null ``calibrated``.
+    """
+    path = output_dir(spark, "calibration_curves", source_key(data_dir))
+    write_whole(fit_curves(_holdout(spark, data_dir), "model_id", "probability", "target"), path)
+    live = read_table(spark, data_dir, "live_scores").select("score_id", "application_id", "model_id", "probability")
+    return apply_curves(live, spark.read.parquet(path), "model_id", "probability")
+
+
+#: Values of the audited codes; anything else is in the group "other".
+AUDITED_CODES = {"personal_status": ["A91", "A92", "A93", "A94"], "foreign_worker": ["A201", "A202"]}
+
+
+def audit_fair_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approvals and errors of each registered model by age group, personal status and foreign-worker status.
+
+    A model's last score of an application counts. ``impact_ratio`` compares a group's approval rate with
+    the highest among the groups of the same attribute; "other" (unknown values, missing
+    applications) takes no part in that. Every application is in one group of each attribute.
+    """
+    groups = {"age_group": age_group()}
+    for name, codes in AUDITED_CODES.items():
+        code = F.upper(F.trim(name))
+        groups[name] = F.when(code.isin(codes), code)
+    people = current_applications(spark, data_dir).select(
+        "application_id", "target", *[F.coalesce(g, F.lit("other")).alias(name) for name, g in groups.items()])
+    thresholds = registry(spark, data_dir).select("model_id", "threshold")
+    scores = _last_scores(spark, data_dir).join(F.broadcast(thresholds), "model_id").join(people, "application_id", "left")
+    approved = (F.col("probability") < F.col("threshold")).cast("double")
+    memberships = F.array(*[F.struct(F.lit(name).alias("attribute"), F.coalesce(name, F.lit("other")).alias(
+        "applicant_group")) for name in groups])
+    key = ["model_id", "attribute", "applicant_group"]
+    rates = scores.select("model_id", "target", approved.alias("approved"), F.inline(memberships)).groupBy(*key).agg(
+        F.count("*").alias("n_scored"), F.avg("approved").alias("approval_rate"), F.count("target").alias("n_known"),
+        *[F.avg(F.when(F.col("target") == y, F.col("approved"))).alias(f"{name}_approval_rate")
+          for y, name in enumerate(("good", "bad"))])
+    rate = F.when(F.col("applicant_group") != "other", F.col("approval_rate"))
+    highest = F.max(rate).over(Window.partitionBy("model_id", "attribute"))
+    return rates.select(*key, "n_scored", "approval_rate", F.try_divide(rate, highest).alias("impact_ratio"), "n_known",
+                        "good_approval_rate", "bad_approval_rate")
