@@ -213,7 +213,8 @@ class NoticeFinder:
                 continue
             licence, size = name.partition("/")[0], len(self.pairs[name])
             at = sorted(i for pair in self.pairs[name] for i in places.get(pair, ()))
-            least, most = size * t / (2 - t), size * (2 - t) / t
+            # Rounding must not cut off passages exactly at the threshold.
+            least, most = size * t / (2 - t) - 1e-9, size * (2 - t) / t + 1e-9
             needed = max(1, -int(-least // 1))
             for i in range(len(at) - needed + 1):
                 if at[i + needed - 1] - at[i] + 1 > most:
