@@ -96,7 +96,8 @@ def landing(p: np.ndarray, size: np.ndarray, total: float) -> np.ndarray:
     """Round the last probabilities to the nearest total size, then mend what is still off.
 
     One very long document may be among the last two and miss the total by half its size.
-    Then single decisions are turned round, the one that helps most first, while any helps.
+    Then single decisions are turned round, or a document taken is exchanged for one left out, whichever
+    helps most, while any helps.
     """
     p = p.copy()
     open_ = np.flatnonzero((p > 0) & (p < 1))
@@ -106,10 +107,19 @@ def landing(p: np.ndarray, size: np.ndarray, total: float) -> np.ndarray:
     for _ in range(len(p)):
         off = total - float((p * size).sum())
         change = np.where(p == 0, size, -size)
-        best = int(np.abs(off - change).argmin())
-        if abs(off - change[best]) >= abs(off) - 1e-6:
+        turned = [int(np.abs(off - change).argmin())]
+        out, taken = np.flatnonzero(p == 0), np.flatnonzero(p == 1)
+        if len(out) and len(taken):
+            out = out[np.argsort(size[out], kind="stable")]
+            above = np.searchsorted(size[out], size[taken] + off).clip(1, len(out) - 1) if len(out) > 1 else 0
+            for partner in (out[above], out[above - 1]):
+                gap = np.abs(off - size[partner] + size[taken])
+                best = int(gap.argmin())
+                if gap[best] < abs(off - change[turned].sum()) - 1e-6:
+                    turned = [int(np.broadcast_to(partner, len(taken))[best]), int(taken[best])]
+        if abs(off - change[turned].sum()) >= abs(off) - 1e-6:
             break
-        p[best] = 1 - p[best]
+        p[turned] = 1 - p[turned]
     return p
 
 
