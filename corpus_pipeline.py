@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, data_dir), works on all that the stage before it kept, and
 returns a DataFrame. ``docs`` has the columns of the table ``documents``; all stages but the last
-return these columns, and the last adds ``copies``, the times each document is trained on.
+return these columns, and the last adds ``copies``, the times each document is trained on. Further columns
+pass through, null ids are kept, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,30 +23,47 @@ from lendscope.session import output_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that the line field, fitted on the table ``labels``, doesn't reject."""
+    """Keep the documents that the line field, fitted on the table ``labels``, doesn't reject.
+
+    Null and empty texts are judged as one empty line, and repeated rows each. Without labels, or with labels of one
+    kind only, all documents stay.
+    """
     field = fit_quality(docs, read_table(spark, data_dir, "labels"))
     scored = score_quality(docs, field, score="_quality")
     return scored.where(scored["_quality"] >= REJECT_BELOW).drop("_quality")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of similar texts."""
+    """Keep one document of each group of similar texts, that of the least id.
+
+    Null and empty texts are one group, and so are repeated rows, of which one stays.
+    """
     return keep_one_per_class(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the table ``benchmark``."""
+    """Drop the documents that hold a passage of the table ``benchmark``.
+
+    Null and empty texts hold none. Of repeated rows all stay or none. Without benchmark texts nothing is dropped.
+    """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts and count their characters anew; no document goes."""
+    """Replace secrets in the texts and count their characters anew; no document goes.
+
+    Null texts stay null with the count they had. Repeated rows are all masked.
+    """
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return mask_secrets(docs).withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents so that each source comes near its share of words."""
+    """Take documents so that each source comes near its share of words.
+
+    A null source is a source of its own. Null and empty texts have no words and may be taken or left out.
+    Repeated rows come back as one, with their copies added up. A column ``copies`` is replaced.
+    """
     return take_mix(docs)
 
 
