@@ -65,7 +65,7 @@ def labelled_scores(spark: SparkSession, root: str) -> DataFrame:
         F.min("known_at").alias("known_at"))
 
 
-def collect_outcomes_stream(spark: SparkSession, data_dir: str, max_files: int = 8) -> DataFrame:
+def collect_outcomes_stream(spark: SparkSession, data_dir: str, max_files: int = 1000) -> DataFrame:
     """Pair all scores and outcomes that have arrived since the last call, and return every labelled score."""
     root = output_dir(spark, "labelled_scores", source_key(data_dir))
 
