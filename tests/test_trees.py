@@ -136,3 +136,18 @@ def test_deployed_ensemble_matches_plain_tree_walk(spark, sf001):
                 n = nodes[n.left_child if left else n.right_child]
             total += n.leaf_value
         assert got[aid] == pytest.approx(total, abs=1e-9)
+
+
+def test_recursion_runs_once_for_all_batches(monkeypatch):
+    rng = np.random.default_rng(3)
+    trees = {0: _random_tree(rng, 0, ["age", "duration", "credit_amount"], 5)}
+    X = rng.normal(size=(50, 3))
+    X[::7, 1] = np.nan
+    tabulated, direct = CompiledEnsemble(trees, 0.0), CompiledEnsemble(trees, 0.0)
+    X = X[:, :len(tabulated.features)]
+    first = tabulated.shap_values(X)
+    with monkeypatch.context() as patch:
+        patch.setattr("lendscope.operators.trees._TreeShap", None)
+        assert (tabulated.shap_values(X) == first).all()
+    monkeypatch.setattr("lendscope.operators.trees.PART_NODES", 1)  # leaves with more nodes above them have no table
+    assert np.allclose(direct.shap_values(X), first, atol=1e-12)
