@@ -31,9 +31,10 @@ def ingest_credit_file(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, rejects = parse_lines(lines)
     root = output_dir(spark, "intake", source_key(data_dir))
     write_replace(rejects, f"{root}/quarantine")
-    write_csv_once(parsed, recoded_csv_path(spark, data_dir))
     write_replace(parsed, f"{root}/parsed")
-    return spark.read.parquet(f"{root}/parsed")
+    table = spark.read.parquet(f"{root}/parsed")
+    write_csv_once(table, recoded_csv_path(spark, data_dir))
+    return table
 
 
 def validate_on_credit_files(spark: SparkSession, data_dir: str) -> DataFrame:
