@@ -9,7 +9,7 @@ from lendscope.operators import metrics
 from lendscope.operators.scorecard import sigmoid
 from lendscope.operators.trees import predict_margins
 from lendscope.plans.scoring import deployed_ensemble, deployed_scorecard
-from lendscope.session import output_dir, source_key
+from lendscope.session import cut_lineage, output_dir, source_key
 from lendscope.sources.applications import labelled_valid, latest_versions
 from lendscope.sources.intake import parse_lines
 from lendscope.sources.sinks import path_exists, write_append, write_csv_once, write_replace
@@ -51,7 +51,9 @@ def validate_on_credit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     applicants = labelled_valid(files).withColumn("_month", month)
     linear, card = deployed_scorecard(spark, data_dir)
     boosted, trees = deployed_ensemble(spark, data_dir)
-    both = predict_margins(applicants.withColumn("_linear", card.margin()), trees, ["_month", "target", "_linear"])
+    # The metrics read the scores several times, so they are stored.
+    both = cut_lineage(predict_margins(applicants.withColumn("_linear", card.margin()), trees,
+                                       ["_month", "target", "_linear"]))
     models = F.array(*[F.struct(F.lit(m.model_id).alias("model_id"), F.lit(m.threshold).alias("_threshold"),
                                 sigmoid(F.col(margin)).alias("probability"))
                        for m, margin in ((linear, "_linear"), (boosted, "margin"))])

@@ -48,7 +48,10 @@ def test_credit_files_validate_both_models(spark, sf001):
     keyed = recoded.withColumn("_card", card.margin())
     rows = predict_margins(keyed, trees, ["file_name", "target", "_card"]).toPandas()
     rows["month"] = rows.file_name.str.extract(r"^intake/(\d{4}-\d{2})")[0]
-    got = {(r.intake_month, r.model_id): r for r in validate_on_credit_files(spark, sf001).collect()}
+    found = validate_on_credit_files(spark, sf001)
+    # Trees are walked once, not anew for each metric.
+    assert "MapInArrow" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.intake_month, r.model_id): r for r in found.collect()}
     assert len(got) == 2 * rows.month.nunique(dropna=False)
     for month, group in rows.groupby("month", dropna=False):
         for model, margin in ((linear, group["_card"]), (boosted, group.margin)):
