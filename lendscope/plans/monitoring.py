@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from lendscope.functions.columns import utc_month
 from lendscope.operators import drift
 from lendscope.operators.drift import WINDOW
+from lendscope.operators.scorecard import source_value
 from lendscope.schema import CODE_FIELDS, DEFAULT_CUTOFF, NUMERIC_FIELDS, TARGET
-from lendscope.session import output_dir, source_key
-from lendscope.sources.applications import current_applications, valid_rows, with_side
+from lendscope.session import cut_lineage, output_dir, source_key, store_rows
+from lendscope.sources.applications import current_applications, valid_applications, with_side
 from lendscope.sources.sinks import write_append, write_whole
 
 DRIFT_NUMERIC = NUMERIC_FIELDS + [TARGET]
@@ -194,14 +195,28 @@ def encoded_drift_report(spark: SparkSession, data_dir: str, model_id: str | Non
     from lendscope.plans.scoring import deployed_scorecard
 
     _, card = deployed_scorecard(spark, data_dir, model_id)
-    apps = with_side(valid_rows(current_applications(spark, data_dir)), cutoff)
-    names = [t.feature for t in card.features]
-    encoded = apps.select("side", *[card.value(t).alias(t.feature) for t in card.features],
-                          F.col(TARGET).cast("double").alias("__target__"))
-    base = encoded.where(F.col("side") == "baseline")
-    cur = encoded.where(F.col("side") == "current")
-    num = names + ["__target__"]
-    r = drift.drift_report(base, cur, num, [])
+    # Each source column's values are counted first; its terms follow from these counts, so no row is encoded.
+    terms = [(t.source_column, t.feature, t.level, t.center, t.scale) for t in card.features]
+    terms.append((TARGET, "__target__", None, 0.0, 1.0))
+    texts = sorted({source for source, _, level, *_ in terms if level is not None})
+    numbers = sorted({source for source, _, level, *_ in terms if level is None})
+    apps = store_rows(with_side(valid_applications(spark, data_dir), cutoff).select(
+        "side", *[source_value(source).alias(source) for source in sorted({*texts, *numbers})]))
+    values = cut_lineage(drift.value_counts(apps, numbers, texts, ["side"]))
+    known = spark.createDataFrame(terms, "source string, feature string, level string, center double, scale double")
+    is_number = F.col("level").isNull()
+    encoded = F.when(is_number, F.try_divide(F.col("num") - F.col("center"), F.col("scale"))).otherwise(
+        F.when(F.col("str") == F.col("level"), 1.0).otherwise(0.0))
+    same = (F.col("column_name") == F.col("source")) & (is_number == (F.col("column_type") == "num"))
+    counts = (values.join(F.broadcast(known), same)
+              .select("side", F.col("feature").alias("column_name"), F.lit("num").alias("column_type"),
+                      encoded.alias("num"), F.lit(None).cast("string").alias("str"), "k")
+              .where(F.col("num").isNotNull()).groupBy("side", *drift.VALUE).agg(F.sum("k").alias("k")))
+    base, cur = F.col("side") == "baseline", F.col("side") == "current"
+    r = drift.report_of_counts(
+        counts.where(base).drop("side"), apps.where(base).count(),
+        counts.where(cur).drop("side").withColumn(WINDOW, F.lit(0)),
+        apps.where(cur).select(F.lit(0).alias(WINDOW)).distinct(), [feature for _, feature, *_ in terms])
     r = r.withColumn("column_name", F.when(F.col("column_name") == "__target__", TARGET)
                      .otherwise(F.col("column_name")))
     share = r.agg(F.avg(F.col("drifted").cast("double"))).scalar()
